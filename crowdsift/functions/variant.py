@@ -75,11 +75,8 @@ def is_integer(v: Column) -> Column:
 
 
 def is_long(v: Column) -> Column:
-    """A JSON integer inside bigint range."""
-    return F.coalesce(
-        (F.schema_of_variant(v) == F.lit("BIGINT")) & F.try_variant_get(v, "$", "bigint").isNotNull(),
-        F.lit(False),
-    )
+    """A JSON number with an integral value inside bigint range."""
+    return is_number(v) & F.coalesce(to_double(v) == to_long(v).cast("double"), F.lit(False))
 
 
 def to_long(v: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdsift import schemas as S
@@ -115,22 +115,23 @@ def validation(parsed: DataFrame) -> DataFrame:
     return parsed.select("id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
-def answered_tasks(rows) -> "F.Column":
+def answered_tasks(rows: Column) -> Column:
     """Task of every flattened annotation, in order, repeats kept."""
     return F.transform(rows, lambda r: r["task"])
 
 
+def classification_columns() -> list[Column]:
+    """Columns of the classifications table, computed from a parsed record."""
+    derived = {
+        "subject_ids": X.split_subject_ids(F.col("subject_ids")),
+        "answered_tasks": answered_tasks(F.col("rows")),
+    }
+    return [derived.get(c, F.col(c)).alias(c) for c in S.CLASSIFICATION_COLUMNS]
+
+
 def classifications_table(ok: DataFrame) -> DataFrame:
     """One row per accepted record: plain columns, ``subject_ids`` as a list, ``answered_tasks``."""
-    cols = []
-    for c in S.CLASSIFICATION_COLUMNS:
-        if c == "subject_ids":
-            cols.append(X.split_subject_ids(F.col("subject_ids")).alias("subject_ids"))
-        elif c == "answered_tasks":
-            cols.append(answered_tasks(F.col("rows")).alias("answered_tasks"))
-        else:
-            cols.append(F.col(c))
-    return ok.select(*cols)
+    return ok.select(*classification_columns())
 
 
 def metadata_table(ok: DataFrame) -> DataFrame:

@@ -204,3 +204,61 @@ def split_subject_ids(text):
 def clean_label(s):
     s = re.sub(r"(^|[\n\f])[\x00-\x09\x0B\x0D-\x20]*\|", r"\1", s)
     return s.replace("\n", " ")
+
+
+def primary_strings(workflows, contents):
+    """[(wid, content_id, strings dict)] for content rows in the workflow's primary language."""
+    lang = {w["id"]: w["primary_language"] for w in workflows}
+    out = []
+    for c in contents:
+        if c["workflow_id"] in lang and c["language"] == lang[c["workflow_id"]]:
+            out.append((c["workflow_id"], c["id"], json.loads(c["strings"])))
+    return out
+
+
+def _join(values):
+    return None if values is None else ",".join(str(v) for v in values)
+
+
+def _json(m):
+    if m is None:
+        return None
+    return json.dumps(dict(sorted(m.items())), separators=(",", ":"), ensure_ascii=False)
+
+
+def _label(strings, key):
+    return clean_label(strings.get(key, ""))
+
+
+def export_rows(records, workflows, contents, project_id):
+    """The labelled export of one project as a list of tuples in export column order."""
+    by_wid = {}
+    for wid, _, strings in primary_strings(workflows, contents):
+        by_wid.setdefault(wid, []).append(strings)
+    out = []
+    for r in records:
+        if r["project_id"] != project_id:
+            continue
+        ok, md, rows = record(r["metadata"], r["annotations"])
+        if not ok:
+            continue
+        dims = next((d for d in (md["subject_dimensions"] or []) if d is not None), None) or {}
+        vp = md["viewport"] or {}
+        tasks = ",".join(d["task"] for _, _, _, d in rows)
+        for _, _, _, a in rows:
+            for strings in by_wid.get(r["workflow_id"], []):
+                marking = None if a["marking"] is None else ",".join(f"[{x!r},{y!r}]" for x, y in a["marking"])
+                out.append((
+                    r["id"], r["user_id"], r["updated_at"], r["created_at"], r["user_group_id"], r["completed"],
+                    r["gold_standard"], r["expert_classifier"], r["workflow_version"],
+                    _join(split_subject_ids(r["subject_ids"])), r["user_ip"], tasks, r["project_id"],
+                    r["workflow_id"], a["task"], a["value"], a["choice"], _json(a["answers"]), _json(a["filters"]),
+                    marking, a["frame"], a["tool"], _join(a["details"]),
+                    md["started_at"], md["finished_at"], md["user_agent"], md["utc_offset"], md["user_language"],
+                    _label(strings, a["task"] + ".question"),
+                    "" if a["tool"] is None else _label(strings, f"{a['task']}.tools.{a['tool']}.label"),
+                    "" if a["value"] is None else _label(strings, f"{a['task']}.answers.{a['value']}.label"),
+                    vp.get("height"), vp.get("width"), dims.get("clientHeight"), dims.get("clientWidth"),
+                    dims.get("naturalHeight"), dims.get("naturalWidth"),
+                ))
+    return out

@@ -262,3 +262,44 @@ def export_rows(records, workflows, contents, project_id):
                     dims.get("naturalHeight"), dims.get("naturalWidth"),
                 ))
     return out
+
+
+def _is_long(x):
+    return is_num(x) and not (isinstance(x, float) and (math.isinf(x) or math.isnan(x))) and float(x) == float(int(x)) and LONG_MIN <= int(x) <= LONG_MAX
+
+
+def message(value):
+    """(accepted, fields) of one message value; fields hold epoch-second times."""
+    try:
+        o = loads(value)
+        if not isinstance(o, dict):
+            raise Reject("root")
+        for k in ("id", "project_id", "workflow_id", "created_at", "updated_at"):
+            if not _is_long(o.get(k)):
+                raise Reject(k)
+        for k in ("user_id", "user_group_id"):
+            if o.get(k) is not None and not _is_long(o.get(k)):
+                raise Reject(k)
+        if not is_integer(o.get("expert_classifier")):
+            raise Reject("expert_classifier")
+        if not isinstance(o.get("completed"), bool):
+            raise Reject("completed")
+        if o.get("gold_standard") is not None and not isinstance(o.get("gold_standard"), bool):
+            raise Reject("gold_standard")
+        for k in ("workflow_version", "user_ip"):
+            if not isinstance(o.get(k), str):
+                raise Reject(k)
+        ids = o.get("subject_ids")
+        if not isinstance(ids, list) or not all(_is_long(x) for x in ids):
+            raise Reject("subject_ids")
+        if "metadata" not in o or "annotations" not in o:
+            raise Reject("payload missing")
+        md = metadata(o["metadata"])
+        rows = annotation_rows(o["annotations"])
+    except Reject:
+        return False, None
+    fields = {k: (None if o.get(k) is None else int(o[k])) for k in ("id", "project_id", "user_id", "workflow_id", "created_at", "updated_at", "user_group_id")}
+    fields.update(completed=o["completed"], gold_standard=o.get("gold_standard"), expert_classifier=trunc_int(o["expert_classifier"]),
+                  workflow_version=o["workflow_version"], user_ip=o["user_ip"], subject_ids=[int(x) for x in ids],
+                  metadata=md, rows=rows)
+    return True, fields

@@ -23,6 +23,9 @@ Points are ordered by suffix length, then suffix text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +60,22 @@ ERROR = "error"
 MARK_FIELDS = ["tool", "frame", "details"]
 
 
+_BUILT: dict[tuple, Column] = {}
+
+
+def built_once(key: str, inputs: tuple[Column, ...], build: Callable[[], Column]) -> Column:
+    """Build a large expression once per SparkContext and input columns, then reuse it.
+
+    Columns are immutable, unresolved expressions, so the same object can serve any number of
+    DataFrames; building the annotation expression node by node costs more than a second.
+    """
+    sc = SparkContext._active_spark_context
+    key = (id(sc), key, tuple(str(c) for c in inputs))
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
 def _row(ai: Column, ii: Column | None, kind: str, task: Column | None, **fields: Column) -> Column:
     """One annotation row with every field of :data:`ROW`, unset fields null."""
     given = {
@@ -86,9 +105,7 @@ def _error_row(ai: Column, ii: Column | None, task: Column | None, message: str)
 
 def point_suffix(key: Column) -> Column:
     """Trailing run of digits of a key, or its last character when it ends in no digit."""
-    return F.when(key.rlike(r"[0-9]\z"), F.regexp_extract(key, r"([0-9]+)\z", 1)).otherwise(
-        F.substring(key, -1, 1)
-    )
+    return F.regexp_extract(key, r"(?s)([0-9]+|.)\z", 1)
 
 
 def _survey_row(ai: Column, ii: Column, task: Column, obj: Column) -> Column:
@@ -125,29 +142,66 @@ def _survey_row(ai: Column, ii: Column, task: Column, obj: Column) -> Column:
     )
 
 
-def _drawing_row(ai: Column, ii: Column, task: Column, mark: Column) -> Column:
-    tool = V.field(mark, "tool")
-    frame = V.field(mark, "frame")
-    details = V.as_array(V.field(mark, "details"))
-    details_ok = F.coalesce(F.forall(details, lambda d: V.is_integer(d)), F.lit(False))
+def _coordinates(mark: Column) -> Column:
+    """The coordinate entries of a mark, each tagged once with its suffix and number.
 
-    coordinate_keys = F.filter(F.map_keys(mark), lambda k: ~k.isin(*MARK_FIELDS))
-    suffixes = F.array_sort(
+    Result: ``array<struct<n, s, is_x, is_y, num, d>>`` (suffix length and text, whether the key
+    is ``x<s>`` / ``y<s>``, whether the value is a number, and the value as a double).
+    """
+    entries = F.filter(F.map_entries(mark), lambda e: ~e["key"].isin(*MARK_FIELDS))
+    tagged = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), point_suffix(e["key"]).alias("s"), e["value"].alias("v")))
+    return F.transform(
+        tagged,
+        lambda t: F.struct(
+            F.length(t["s"]).alias("n"),
+            t["s"].alias("s"),
+            (t["k"] == F.concat(F.lit("x"), t["s"])).alias("is_x"),
+            (t["k"] == F.concat(F.lit("y"), t["s"])).alias("is_y"),
+            V.is_number(t["v"]).alias("num"),
+            V.to_double(t["v"]).alias("d"),
+        ),
+    )
+
+
+def _axis(coords: Column, flag: str) -> Column:
+    """The x (or y) coordinates ordered by suffix length, then suffix text."""
+    return F.array_sort(
         F.transform(
-            F.array_distinct(F.transform(coordinate_keys, point_suffix)),
-            lambda s: F.struct(F.length(s).alias("n"), s.alias("s")),
+            F.filter(coords, lambda c: c[flag]),
+            lambda c: F.struct(c["n"].alias("n"), c["s"].alias("s"), c["num"].alias("num"), c["d"].alias("d")),
         )
     )
-    raw_points = F.transform(
-        suffixes,
-        lambda p: F.struct(
-            p["s"].alias("suffix"),
-            V.field(mark, F.concat(F.lit("x"), p["s"])).alias("xv"),
-            V.field(mark, F.concat(F.lit("y"), p["s"])).alias("yv"),
-        ),
+
+
+def _mark_points(coords: Column) -> Column:
+    """``struct<xs, ys, groups>``: sorted x and y coordinates and the number of suffix groups.
+
+    ``coords`` is the mark's :func:`_coordinates`, computed once beforehand (higher-order
+    functions do not share common subexpressions). Keys of a map are distinct, so every group
+    has at most one ``x`` and one ``y``. When both lists are as long as the number of groups,
+    each group has both and the two sorted lists line up index by index: pairing them needs no
+    key lookups.
+    """
+    return F.struct(
+        _axis(coords, "is_x").alias("xs"),
+        _axis(coords, "is_y").alias("ys"),
+        F.size(F.array_distinct(F.transform(coords, lambda c: c["s"]))).alias("groups"),
     )
-    points_ok = F.forall(
-        raw_points, lambda p: (p["suffix"] != F.lit("")) & V.is_number(p["xv"]) & V.is_number(p["yv"])
+
+
+def _drawing_row(ai: Column, ii: Column, task: Column, mark: Column, pts: Column) -> Column:
+    tool = V.field(mark, "tool")
+    frame = V.field(mark, "frame")
+    details = V.as_array(V.field(mark, "details"))
+    details_ok = F.coalesce(F.forall(details, lambda d: V.is_integer(d)), F.lit(False))
+    xs, ys = pts["xs"], pts["ys"]
+    points_ok = (
+        (F.size(xs) == pts["groups"])
+        & (F.size(ys) == pts["groups"])
+        & F.forall(
+            F.zip_with(xs, ys, lambda a, b: (a["s"] == b["s"]) & (a["s"] != F.lit("")) & a["num"] & b["num"]),
+            lambda ok: ok,
+        )
     )
     problem = (
         F.when(~V.is_integer(tool), F.lit("drawing tool must be an integer"))
@@ -157,13 +211,8 @@ def _drawing_row(ai: Column, ii: Column, task: Column, mark: Column) -> Column:
     )
     return _row(
         ai, ii, DRAWING, task,
-        points=F.transform(
-            raw_points,
-            lambda p: F.struct(
-                p["suffix"].alias("suffix"),
-                V.to_double(p["xv"]).alias("x"),
-                V.to_double(p["yv"]).alias("y"),
-            ),
+        points=F.zip_with(
+            xs, ys, lambda a, b: F.struct(a["s"].alias("suffix"), a["d"].alias("x"), b["d"].alias("y"))
         ),
         frame=V.truncated_int(frame),
         tool=V.truncated_int(tool),
@@ -173,17 +222,43 @@ def _drawing_row(ai: Column, ii: Column, task: Column, mark: Column) -> Column:
 
 
 def _array_item_rows(ai: Column, task: Column, items: Column) -> Column:
-    staged = F.transform(
+    objects = F.transform(
         items,
         lambda x, j: F.struct(j.alias("ii"), x.alias("x"), V.as_object(x).alias("xo")),
     )
+    kinds = F.transform(
+        objects,
+        lambda s: F.struct(
+            s["ii"].alias("ii"),
+            s["x"].alias("x"),
+            s["xo"].alias("xo"),
+            F.coalesce(F.map_contains_key(s["xo"], F.lit("choice")), F.lit(False)).alias("survey"),
+        ),
+    )
+    coordinates = F.transform(
+        kinds,
+        lambda s: F.struct(
+            s["ii"].alias("ii"),
+            s["x"].alias("x"),
+            s["xo"].alias("xo"),
+            s["survey"].alias("survey"),
+            F.when(s["xo"].isNotNull() & ~s["survey"], _coordinates(s["xo"])).alias("coords"),
+        ),
+    )
+    staged = F.transform(
+        coordinates,
+        lambda s: F.struct(
+            s["ii"].alias("ii"),
+            s["x"].alias("x"),
+            s["xo"].alias("xo"),
+            s["survey"].alias("survey"),
+            F.when(s["coords"].isNotNull(), _mark_points(s["coords"])).alias("pts"),
+        ),
+    )
     return F.transform(
         staged,
-        lambda s: F.when(
-            s["xo"].isNotNull() & F.map_contains_key(s["xo"], F.lit("choice")),
-            _survey_row(ai, s["ii"], task, s["xo"]),
-        )
-        .when(s["xo"].isNotNull(), _drawing_row(ai, s["ii"], task, s["xo"]))
+        lambda s: F.when(s["survey"], _survey_row(ai, s["ii"], task, s["xo"]))
+        .when(s["xo"].isNotNull(), _drawing_row(ai, s["ii"], task, s["xo"], s["pts"]))
         .when(V.is_int_number(s["x"]), _row(ai, s["ii"], MULTIPLE, task, value=V.truncated_int(s["x"])))
         .when(V.is_number(s["x"]), _error_row(ai, s["ii"], task, "number outside int range"))
         .otherwise(
@@ -220,6 +295,10 @@ def _item_rows(t: Column) -> Column:
 
 def annotation_rows(items: Column) -> Column:
     """``array<variant>`` of annotation objects -> ``array<ROW>`` in payload order."""
+    return built_once("annotation_rows", (items,), lambda: _annotation_rows(items))
+
+
+def _annotation_rows(items: Column) -> Column:
     objects = F.transform(
         items, lambda e, i: F.struct(i.alias("ai"), V.as_object(e).alias("obj"))
     )
@@ -248,7 +327,7 @@ def annotation_rows(items: Column) -> Column:
 
 def first_error(rows: Column) -> Column:
     """Error text of the first failing annotation row, or null when all rows are valid."""
-    return F.get(F.filter(rows, lambda r: r["error"].isNotNull()), 0)["error"]
+    return built_once("first_error", (rows,), lambda: F.get(F.filter(rows, lambda r: r["error"].isNotNull()), 0)["error"])
 
 
 def annotations_root_error(text: Column, parsed: Column, items: Column, name: str = "annotations") -> Column:
@@ -294,6 +373,11 @@ def metadata_error(obj: Column, fields: dict[str, Column], name: str = "metadata
     ``obj`` is the payload as an object (null when it is not one), ``fields`` the variant value
     of each of the seven fields.
     """
+    inputs = (obj, *[fields[f] for f in S.METADATA_FIELDS])
+    return built_once("metadata_error:" + name, inputs, lambda: _metadata_error(obj, fields, name))
+
+
+def _metadata_error(obj: Column, fields: dict[str, Column], name: str) -> Column:
     viewport = fields["viewport"]
     dims = fields["subject_dimensions"]
     expr = F.when(obj.isNull(), F.lit(f"{name} is not a JSON object")).when(
@@ -313,6 +397,11 @@ def metadata_error(obj: Column, fields: dict[str, Column], name: str = "metadata
 
 def metadata_value(fields: dict[str, Column]) -> Column:
     """Typed metadata struct (:data:`crowdsift.schemas.METADATA`) from the field variants."""
+    inputs = tuple(fields[f] for f in S.METADATA_FIELDS)
+    return built_once("metadata_value", inputs, lambda: _metadata_value(fields))
+
+
+def _metadata_value(fields: dict[str, Column]) -> Column:
     out = [
         F.transform_values(V.as_object(fields["viewport"]), lambda k, x: V.truncated_int(x)).alias("viewport")
     ]

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
+# First three letters of the numeric type names schema_of_variant reports (TINYINT, SMALLINT,
+# INT, BIGINT, FLOAT, DOUBLE, DECIMAL(p,s)); no other JSON type name starts with them.
+_NUMBER_PREFIXES = ("TIN", "SMA", "INT", "BIG", "FLO", "DOU", "DEC")
 
 
 def parse(text: Column) -> Column:
@@ -47,7 +49,7 @@ def is_boolean(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).rlike(_NUMBER_TYPE), F.lit(False))
+    return F.coalesce(F.substring(F.schema_of_variant(v), 1, 3).isin(*_NUMBER_PREFIXES), F.lit(False))
 
 
 def text(v: Column) -> Column:

@@ -21,6 +21,7 @@ from crowdsift import schemas as S
 from crowdsift.functions import payloads as P
 from crowdsift.functions import text as X
 from crowdsift.functions import variant as V
+from crowdsift.operators.sizing import spread
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -43,7 +44,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``reason`` is null for accepted records and otherwise names the first rule broken.
     """
     raw = [F.col(c) for c in S.RECORD_COLUMNS]
-    parsed = records.select(
+    parsed = spread(records).select(
         *raw,
         V.parse(F.col("metadata")).alias("_mv"),
         V.parse(F.col("annotations")).alias("_av"),

@@ -31,3 +31,18 @@ def broadcast_if_bounded(df: DataFrame, payload_bytes: Column, limit: int = DEFA
     if estimated_bytes(df, payload_bytes) <= limit:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    Parsing is CPU-bound, so a small input stored as one unsplittable file would otherwise be
+    parsed by a single task. Large inputs already have at least that many partitions and pass
+    through unchanged (no shuffle). Streaming frames are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -43,14 +43,16 @@ def local_session(cores: int | str = "*", app_name: str = "crowdsift") -> SparkS
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, choosing a private one only when unset.
 
-    A cluster names this folder in its configuration; a local session without one gets a fresh
-    temporary folder so tests never share state.
+    A cluster names this folder in its configuration (``spark.checkpoint.dir``); a local session
+    without one gets a fresh temporary folder so tests never share state.
     """
-    current = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if configured:
+        return configured
+    current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="crowdsift-ckpt-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crowdsift-ckpt-"))
+        current = spark.sparkContext.getCheckpointDir()
     return current
 
 

@@ -1,0 +1,21 @@
+"""SQL statements (DuckDB dialect) that state what some queries return, over the input tables
+registered as views under their own names. Tests run them next to the Spark jobs and compare
+the results; they are a second, independent statement of the rules, not part of any job."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+# Query name -> SQL file (relative to the package), each beside the code it checks.
+FILES = {
+    "split_subject_ids": "functions/split_subject_ids.sql",
+    "workflow_label_dictionary": "operators/workflow_label_dictionary.sql",
+    "jdbc_classifications_scan": "sources/classification_records_scan.sql",
+    "stream_message_source": "streaming/classification_topic_messages.sql",
+}
+
+
+def statements() -> dict[str, str]:
+    return {name: (_HERE / rel).read_text(encoding="utf-8") for name, rel in FILES.items()}

@@ -46,12 +46,15 @@ def warehouse_from_database(
     }
     if on_error == N.QUARANTINE:
         outputs[A.QUARANTINE] = nz.rejected
-    paths = {}
+    paths = {table: A.table_path(root, table) for table in outputs}
     try:
-        for table, df in outputs.items():
-            path = A.table_path(root, table)
-            A.write_table(df, path, A.RECORD_NAMES[table], namespace)
-            paths[table] = path
+        A.write_tables(
+            spark,
+            {
+                paths[table]: (df, {"record_name": A.RECORD_NAMES[table], "namespace": namespace})
+                for table, df in outputs.items()
+            },
+        )
     finally:
         nz.parsed.unpersist()
     return paths

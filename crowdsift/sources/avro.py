@@ -10,6 +10,7 @@ empty table still reads), and filters on ``project_id`` / ``workflow_id`` prune
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,3 +137,22 @@ def read_warehouse(
         t: read_table(spark, table_path(root, t), TABLE_SCHEMAS[t], project_id, workflow_id, extra_partitions)
         for t in (CLASSIFICATIONS, METADATA, ANNOTATIONS)
     }
+
+
+def write_tables(spark: SparkSession, writes: dict[str, tuple[DataFrame, dict]]) -> None:
+    """Run several table writes as concurrent Spark jobs (one driver thread each).
+
+    ``writes`` maps a path to ``(df, write_table keyword arguments)``. The writes are
+    independent, so running them side by side keeps the cluster busy while each job's small
+    stages (sampling for the range layout, commit) would otherwise leave cores idle. The first
+    failure is raised after all writes have finished.
+    """
+    with deflate_level(spark), ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(_write_one, df, path, kwargs) for path, (df, kwargs) in writes.items()]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
+def _write_one(df: DataFrame, path: str, kwargs: dict) -> None:
+    write_table(df, path, **kwargs)

@@ -14,8 +14,26 @@ FILES = {
     "workflow_label_dictionary": "operators/workflow_label_dictionary.sql",
     "jdbc_classifications_scan": "sources/classification_records_scan.sql",
     "stream_message_source": "streaming/classification_topic_messages.sql",
+    "single_choice_answers": "operators/single_choice_answers.sql",
+    "multiple_choice_answers": "operators/multiple_choice_answers.sql",
+    "drawing_points": "operators/drawing_points.sql",
+    "viewport_dimensions": "operators/viewport_dimensions.sql",
+    "subject_dimensions": "operators/subject_dimensions.sql",
+    "answered_tasks": "operators/answered_tasks.sql",
+}
+
+# Statements that build on the payload rules (accepted records, flattened annotations, points).
+RULES = "functions/payload_rules.sql"
+USES_RULES = {
+    "single_choice_answers", "multiple_choice_answers", "drawing_points", "viewport_dimensions",
+    "subject_dimensions", "answered_tasks",
 }
 
 
 def statements() -> dict[str, str]:
-    return {name: (_HERE / rel).read_text(encoding="utf-8") for name, rel in FILES.items()}
+    rules = (_HERE / RULES).read_text(encoding="utf-8")
+    out = {}
+    for name, rel in FILES.items():
+        body = (_HERE / rel).read_text(encoding="utf-8")
+        out[name] = rules + "\n" + body if name in USES_RULES else body
+    return out

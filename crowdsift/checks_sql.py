@@ -8,7 +8,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Query name -> SQL file (relative to the package), each beside the code it checks.
+# Query name -> SQL file(s) (relative to the package), each beside the code it checks; a
+# statement built from several files joins them in order.
 FILES = {
     "split_subject_ids": "functions/split_subject_ids.sql",
     "workflow_label_dictionary": "operators/workflow_label_dictionary.sql",
@@ -20,13 +21,25 @@ FILES = {
     "viewport_dimensions": "operators/viewport_dimensions.sql",
     "subject_dimensions": "operators/subject_dimensions.sql",
     "answered_tasks": "operators/answered_tasks.sql",
+    "classifications_table": "operators/classifications_table.sql",
+    "normalize_classifications": "operators/classifications_table.sql",
+    "warehouse_from_database": "operators/classifications_table.sql",
+    "warehouse_scan": "operators/busiest_project_classifications.sql",
+    "annotation_labels": "operators/annotation_labels.sql",
+    "labelled_export": ("operators/export_rows.sql", "operators/labelled_export.sql"),
+    "csv_from_database": ("operators/export_rows.sql", "operators/labelled_export.sql"),
+    "csv_from_warehouse": ("operators/export_rows.sql", "operators/labelled_export.sql"),
+    "csv_project_parts": ("operators/export_rows.sql", "operators/labelled_export.sql"),
+    "export_all_projects": ("operators/export_rows.sql", "operators/all_projects_export.sql"),
 }
 
 # Statements that build on the payload rules (accepted records, flattened annotations, points).
 RULES = "functions/payload_rules.sql"
 USES_RULES = {
     "single_choice_answers", "multiple_choice_answers", "drawing_points", "viewport_dimensions",
-    "subject_dimensions", "answered_tasks",
+    "subject_dimensions", "answered_tasks", "classifications_table", "normalize_classifications",
+    "warehouse_from_database", "warehouse_scan", "annotation_labels", "labelled_export",
+    "csv_from_database", "csv_from_warehouse", "csv_project_parts", "export_all_projects",
 }
 
 
@@ -34,6 +47,7 @@ def statements() -> dict[str, str]:
     rules = (_HERE / RULES).read_text(encoding="utf-8")
     out = {}
     for name, rel in FILES.items():
-        body = (_HERE / rel).read_text(encoding="utf-8")
+        parts = rel if isinstance(rel, tuple) else (rel,)
+        body = "\n".join((_HERE / p).read_text(encoding="utf-8") for p in parts)
         out[name] = rules + "\n" + body if name in USES_RULES else body
     return out

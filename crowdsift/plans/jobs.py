@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdsift.operators import export as E
-from crowdsift.operators import labels as L
 from crowdsift.operators import normalize as N
 from crowdsift.sources import avro as A
 from crowdsift.sources import csv as C
@@ -112,7 +111,3 @@ def export_all_projects(
     Records are parsed and validated once for all projects.
     """
     return C.write_csv_per_project(export_rows(records, strings, None, on_error), folder)
-
-
-def primary_strings(workflows: DataFrame, contents: DataFrame) -> DataFrame:
-    return L.primary_strings(workflows, contents)

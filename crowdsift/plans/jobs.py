@@ -6,6 +6,8 @@ paths, so the same job runs over JDBC, Parquet snapshots or test tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdsift.operators import export as E
@@ -22,6 +24,35 @@ def normalize_classifications(
     return N.normalize(records, project_id, on_error)
 
 
+def normalize_to_parquet(
+    records: DataFrame, root: str, project_id: int | None = None, on_error: str = N.FAIL
+) -> dict[str, str]:
+    """Deliver the three tables (and, with quarantine, the rejected records) as Parquet folders.
+
+    One reading and one parse of the source serve every output (the parsed frame is persisted
+    while the tables are written as concurrent jobs), so the tables' ids always agree.
+    """
+    spark = records.sparkSession
+    nz = N.normalize(records, project_id, on_error, persist=True)
+    outputs = {
+        A.CLASSIFICATIONS: nz.classifications,
+        A.METADATA: nz.metadata,
+        A.ANNOTATIONS: nz.annotations,
+    }
+    if on_error == N.QUARANTINE:
+        outputs[A.QUARANTINE] = nz.rejected
+    paths = {table: f"{root.rstrip('/')}/{table}" for table in outputs}
+    try:
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            futures = [pool.submit(df.write.mode("errorifexists").parquet, paths[t]) for t, df in outputs.items()]
+            errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
+    finally:
+        nz.parsed.unpersist()
+    return paths
+
+
 def warehouse_from_database(
     records: DataFrame,
     root: str,

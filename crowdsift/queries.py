@@ -86,8 +86,11 @@ def quarantine_rejected_classifications(spark: SparkSession, tables_dir: str) ->
 
 
 def normalize_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The classifications table of all projects (quarantining rejected records)."""
-    return J.normalize_classifications(TB.records(spark, tables_dir), None, N.QUARANTINE).classifications
+    """All projects normalised in one job (rejected records quarantined): the three tables are
+    delivered as Parquet folders; the classifications table is returned, read back."""
+    root = scratch_path(spark, "normalized")
+    paths = J.normalize_to_parquet(TB.records(spark, tables_dir), root, None, N.QUARANTINE)
+    return spark.read.schema(S.CLASSIFICATIONS).parquet(paths[A.CLASSIFICATIONS])
 
 
 def classifications_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,3 +156,12 @@ def test_export_from_warehouse_equals_export_from_database(spark, small, tmp_fol
     with open(a, encoding="utf-8") as fa, open(b, encoding="utf-8") as fb:
         assert fa.readline() == fb.readline()
     assert _multiset(C.read_export_csv(spark, a)) == _multiset(C.read_export_csv(spark, b))
+
+
+def test_normalize_delivers_all_tables_from_one_parse(spark, small, tmp_folder):
+    records, _, _ = small
+    paths = J.normalize_to_parquet(records, os.path.join(tmp_folder, "n"), None, N.QUARANTINE)
+    nz = N.normalize(records, None, N.QUARANTINE)
+    for table, expected in ((A.CLASSIFICATIONS, nz.classifications), (A.METADATA, nz.metadata), (A.ANNOTATIONS, nz.annotations), (A.QUARANTINE, nz.rejected)):
+        got = spark.read.schema(expected.schema).parquet(paths[table])
+        assert _multiset(got) == _multiset(expected), table

@@ -93,29 +93,39 @@ def latest_versions(*candidate_sets: DataFrame) -> DataFrame:
 _VERSION = re.compile(r"version=(\d+)$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
+    """(all version numbers present, versions whose write committed), both ascending."""
     if not files.exists(spark, root):
-        return []
-    out = []
+        return [], []
+    present, committed = [], []
     for d in files.list_dirs(spark, root):
         m = _VERSION.search(d.rstrip("/"))
         if m:
-            out.append(int(m.group(1)))
-    return sorted(out)
+            present.append(int(m.group(1)))
+            if files.exists(spark, f"{d.rstrip('/')}/_SUCCESS"):
+                committed.append(int(m.group(1)))
+    return sorted(present), sorted(committed)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The newest stored version (empty when the table has none yet)."""
-    versions = _versions(spark, root)
-    if not versions:
+    """The newest committed version (empty when the table has none yet).
+
+    A version left behind by a failed write has no ``_SUCCESS`` marker and is never read.
+    """
+    _, committed = _versions(spark, root)
+    if not committed:
         return spark.createDataFrame([], STORED)
-    return spark.read.schema(STORED).parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    return spark.read.schema(STORED).parquet(f"{root.rstrip('/')}/version={committed[-1]}")
 
 
 def upsert(spark: SparkSession, root: str, candidates: DataFrame) -> int:
-    """Merge ``candidates`` into the id-keyed table at ``root``; returns the new version number."""
-    versions = _versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 0
+    """Merge ``candidates`` into the id-keyed table at ``root``; returns the new version number.
+
+    The new version is numbered past every folder present, so a retry after a failed write
+    never collides with (or builds on) the incomplete one.
+    """
+    present, _ = _versions(spark, root)
+    nxt = (present[-1] + 1) if present else 0
     merged = merge(read_current(spark, root).unionByName(candidates))
     merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={nxt}")
     return nxt

@@ -111,3 +111,14 @@ def test_annotation_labels_null_index_gives_empty(spark):
         (1, 0, 1, "T", None, None, "Q", "", ""),
         (1, 1, 1, "T", 0, 1, "Q", "zero tool", ""),
     ]
+
+
+def test_incomplete_version_is_ignored(spark, small_dir, tmp_folder):
+    db, _ = _candidates(spark, small_dir)
+    root = os.path.join(tmp_folder, "latest")
+    LV.upsert(spark, root, db)
+    # A version folder without a commit marker, as a failed write leaves behind.
+    os.makedirs(os.path.join(root, "version=1"))
+    assert LV.public(LV.read_current(spark, root)).count() == db.count()
+    assert LV.upsert(spark, root, db) == 2
+    assert LV.public(LV.read_current(spark, root)).count() == db.count()

@@ -1,17 +1,12 @@
--- The payload rules of classification records, stated over DuckDB's JSON functions. Shared
--- common table expressions; each query's statement appends its own final SELECT.
---   accepted: records whose metadata and annotations are both acceptable
+-- The payload rules, stated over DuckDB's JSON functions. Continues the WITH clause of a source
+-- statement that defines rec(k, fields_ok, mj, aj, ...): one row per input (record or
+-- message) with a unique key k, whether its own fields are acceptable, and its metadata and
+-- annotations as JSON. Each query's statement then appends its final SELECT.
+--   accepted: inputs whose fields and both payloads are acceptable
 --   el:       one row per flattened annotation (kind single, multiple, survey or drawing)
 --   pts:      one row per point of a drawing mark
-WITH
-rec AS (
-  SELECT *,
-    CASE WHEN json_valid(metadata) THEN metadata::JSON END AS mj,
-    CASE WHEN json_valid(annotations) THEN annotations::JSON END AS aj
-  FROM classification_records
-),
-meta AS (
-  SELECT id,
+, meta AS (
+  SELECT k,
     coalesce(
       json_type(mj) = 'OBJECT'
       AND (json_type(mj, '$.viewport') IS NULL OR json_type(mj, '$.viewport') = 'NULL'
@@ -36,26 +31,26 @@ meta AS (
   FROM rec
 ),
 items AS (
-  SELECT id, unnest(range(len(json_extract(aj, '$[*]')))) AS ai, unnest(json_extract(aj, '$[*]')) AS item
+  SELECT k, unnest(range(len(json_extract(aj, '$[*]')))) AS ai, unnest(json_extract(aj, '$[*]')) AS item
   FROM rec WHERE json_type(aj) = 'ARRAY'
 ),
 it AS (
-  SELECT id, ai, item, json_type(item) AS ity, json_type(item, '$.task') AS tty, item ->> '$.task' AS task,
+  SELECT k, ai, item, json_type(item) AS ity, json_type(item, '$.task') AS tty, item ->> '$.task' AS task,
          json_extract(item, '$.value') AS v, json_type(item, '$.value') AS vty
   FROM items
 ),
 bad_items AS (
-  SELECT DISTINCT id FROM it
+  SELECT DISTINCT k FROM it
   WHERE ity <> 'OBJECT' OR tty IS DISTINCT FROM 'VARCHAR'
      OR vty IS NULL OR vty NOT IN ('ARRAY', 'OBJECT', 'BIGINT', 'UBIGINT', 'DOUBLE')
 ),
 el0 AS (
-  SELECT id, ai, task, unnest(range(len(json_extract(v, '$[*]')))) AS ii, unnest(json_extract(v, '$[*]')) AS x, false AS lone
+  SELECT k, ai, task, unnest(range(len(json_extract(v, '$[*]')))) AS ii, unnest(json_extract(v, '$[*]')) AS x, false AS lone
   FROM it WHERE ity = 'OBJECT' AND tty = 'VARCHAR' AND vty = 'ARRAY'
   UNION ALL
-  SELECT id, ai, task, 0, v, true FROM it WHERE ity = 'OBJECT' AND tty = 'VARCHAR' AND vty = 'OBJECT'
+  SELECT k, ai, task, 0, v, true FROM it WHERE ity = 'OBJECT' AND tty = 'VARCHAR' AND vty = 'OBJECT'
   UNION ALL
-  SELECT id, ai, task, NULL, v, true FROM it WHERE ity = 'OBJECT' AND tty = 'VARCHAR' AND vty IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  SELECT k, ai, task, NULL, v, true FROM it WHERE ity = 'OBJECT' AND tty = 'VARCHAR' AND vty IN ('BIGINT', 'UBIGINT', 'DOUBLE')
 ),
 el1 AS (
   SELECT *,
@@ -104,13 +99,13 @@ el AS (
       ELSE false END AS ok
   FROM el1
 ),
-bad_el AS (SELECT DISTINCT id FROM el WHERE NOT ok),
+bad_el AS (SELECT DISTINCT k FROM el WHERE NOT ok),
 accepted AS (
-  SELECT r.* FROM rec r JOIN meta m ON m.id = r.id
-  WHERE m.ok AND json_type(r.aj) = 'ARRAY'
-    AND r.id NOT IN (SELECT id FROM bad_items) AND r.id NOT IN (SELECT id FROM bad_el)
+  SELECT r.* FROM rec r JOIN meta m ON m.k = r.k
+  WHERE m.ok AND r.fields_ok AND json_type(r.aj) = 'ARRAY'
+    AND r.k NOT IN (SELECT k FROM bad_items) AND r.k NOT IN (SELECT k FROM bad_el)
 ),
 pts AS (
-  SELECT id, ai, ii, unnest(range(len(sfx))) AS point_index, unnest(sfx).s AS suffix, x
-  FROM el WHERE kind = 'drawing' AND id IN (SELECT id FROM accepted)
+  SELECT k, ai, ii, unnest(range(len(sfx))) AS point_index, unnest(sfx).s AS suffix, x
+  FROM el WHERE kind = 'drawing' AND k IN (SELECT k FROM accepted)
 )

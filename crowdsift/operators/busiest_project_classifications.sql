@@ -3,15 +3,10 @@
 , busiest AS (
   SELECT project_id FROM classification_records GROUP BY project_id ORDER BY count(*) DESC, project_id LIMIT 1
 ),
-tasks AS (SELECT id, list(task ORDER BY ai, ii) AS tasks FROM el GROUP BY id)
+tasks AS (SELECT k, list(task ORDER BY ai, ii) AS tasks FROM el GROUP BY k)
 SELECT a.id, a.project_id, a.user_id, a.workflow_id, a.updated_at, a.created_at, a.user_group_id, a.completed,
   a.gold_standard, a.expert_classifier, a.workflow_version,
-  CASE WHEN a.subject_ids IS NULL THEN NULL
-       WHEN a.subject_ids = '' THEN CAST([] AS BIGINT[])
-       WHEN list_bool_and(list_transform(string_split(a.subject_ids, ','),
-              lambda p: regexp_full_match(p, '-?[0-9]+') AND TRY_CAST(p AS BIGINT) IS NOT NULL))
-         THEN list_transform(string_split(a.subject_ids, ','), lambda p: CAST(p AS BIGINT))
-       ELSE NULL END AS subject_ids,
+  a.subject_list AS subject_ids,
   a.user_ip, coalesce(t.tasks, CAST([] AS VARCHAR[])) AS answered_tasks
-FROM accepted a LEFT JOIN tasks t ON t.id = a.id
+FROM accepted a LEFT JOIN tasks t ON t.k = a.k
 WHERE a.project_id = (SELECT project_id FROM busiest)

@@ -1,6 +1,11 @@
 """SQL statements (DuckDB dialect) that state what some queries return, over the input tables
 registered as views under their own names. Tests run them next to the Spark jobs and compare
-the results; they are a second, independent statement of the rules, not part of any job."""
+the results; they are a second, independent statement of the rules, not part of any job.
+
+Statements about parsed payloads are assembled from three parts: a *source* (database records
+or classification messages, each defining ``rec``), the shared payload rules, and the query's
+own final SELECT, each kept beside the code it checks.
+"""
 
 from __future__ import annotations
 
@@ -8,46 +13,44 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Query name -> SQL file(s) (relative to the package), each beside the code it checks; a
-# statement built from several files joins them in order.
-FILES = {
-    "split_subject_ids": "functions/split_subject_ids.sql",
-    "workflow_label_dictionary": "operators/workflow_label_dictionary.sql",
-    "jdbc_classifications_scan": "sources/classification_records_scan.sql",
-    "stream_message_source": "streaming/classification_topic_messages.sql",
-    "single_choice_answers": "operators/single_choice_answers.sql",
-    "multiple_choice_answers": "operators/multiple_choice_answers.sql",
-    "drawing_points": "operators/drawing_points.sql",
-    "viewport_dimensions": "operators/viewport_dimensions.sql",
-    "subject_dimensions": "operators/subject_dimensions.sql",
-    "answered_tasks": "operators/answered_tasks.sql",
-    "classifications_table": "operators/classifications_table.sql",
-    "normalize_classifications": "operators/classifications_table.sql",
-    "warehouse_from_database": "operators/classifications_table.sql",
-    "warehouse_scan": "operators/busiest_project_classifications.sql",
-    "annotation_labels": "operators/annotation_labels.sql",
-    "labelled_export": ("operators/export_rows.sql", "operators/labelled_export.sql"),
-    "csv_from_database": ("operators/export_rows.sql", "operators/labelled_export.sql"),
-    "csv_from_warehouse": ("operators/export_rows.sql", "operators/labelled_export.sql"),
-    "csv_project_parts": ("operators/export_rows.sql", "operators/labelled_export.sql"),
-    "export_all_projects": ("operators/export_rows.sql", "operators/all_projects_export.sql"),
-}
-
-# Statements that build on the payload rules (accepted records, flattened annotations, points).
+RECORDS = "functions/record_source.sql"
+MESSAGES = "streaming/message_source.sql"
 RULES = "functions/payload_rules.sql"
-USES_RULES = {
-    "single_choice_answers", "multiple_choice_answers", "drawing_points", "viewport_dimensions",
-    "subject_dimensions", "answered_tasks", "classifications_table", "normalize_classifications",
-    "warehouse_from_database", "warehouse_scan", "annotation_labels", "labelled_export",
-    "csv_from_database", "csv_from_warehouse", "csv_project_parts", "export_all_projects",
+
+# Query name -> (source, final parts). A source of None means the statement stands alone.
+STATEMENTS: dict[str, tuple[str | None, tuple[str, ...]]] = {
+    "split_subject_ids": (None, ("functions/split_subject_ids.sql",)),
+    "workflow_label_dictionary": (None, ("operators/workflow_label_dictionary.sql",)),
+    "jdbc_classifications_scan": (None, ("sources/classification_records_scan.sql",)),
+    "stream_message_source": (None, ("streaming/classification_topic_messages.sql",)),
+    "single_choice_answers": (RECORDS, ("operators/single_choice_answers.sql",)),
+    "multiple_choice_answers": (RECORDS, ("operators/multiple_choice_answers.sql",)),
+    "drawing_points": (RECORDS, ("operators/drawing_points.sql",)),
+    "viewport_dimensions": (RECORDS, ("operators/viewport_dimensions.sql",)),
+    "subject_dimensions": (RECORDS, ("operators/subject_dimensions.sql",)),
+    "answered_tasks": (RECORDS, ("operators/answered_tasks.sql",)),
+    "classifications_table": (RECORDS, ("operators/classifications_table.sql",)),
+    "normalize_classifications": (RECORDS, ("operators/classifications_table.sql",)),
+    "warehouse_from_database": (RECORDS, ("operators/classifications_table.sql",)),
+    "warehouse_scan": (RECORDS, ("operators/busiest_project_classifications.sql",)),
+    "annotation_labels": (RECORDS, ("operators/annotation_labels.sql",)),
+    "labelled_export": (RECORDS, ("operators/export_rows.sql", "operators/labelled_export.sql")),
+    "csv_from_database": (RECORDS, ("operators/export_rows.sql", "operators/labelled_export.sql")),
+    "csv_from_warehouse": (RECORDS, ("operators/export_rows.sql", "operators/labelled_export.sql")),
+    "csv_project_parts": (RECORDS, ("operators/export_rows.sql", "operators/labelled_export.sql")),
+    "export_all_projects": (RECORDS, ("operators/export_rows.sql", "operators/all_projects_export.sql")),
+    "stream_to_warehouse": (MESSAGES, ("operators/classifications_table.sql",)),
+    "stream_labelled_export": (MESSAGES, ("operators/export_rows.sql", "operators/labelled_export.sql")),
 }
 
 
+def _read(rel: str) -> str:
+    return (_HERE / rel).read_text(encoding="utf-8")
+
+
 def statements() -> dict[str, str]:
-    rules = (_HERE / RULES).read_text(encoding="utf-8")
     out = {}
-    for name, rel in FILES.items():
-        parts = rel if isinstance(rel, tuple) else (rel,)
-        body = "\n".join((_HERE / p).read_text(encoding="utf-8") for p in parts)
-        out[name] = rules + "\n" + body if name in USES_RULES else body
+    for name, (source, parts) in STATEMENTS.items():
+        pieces = ([_read(source), _read(RULES)] if source else []) + [_read(p) for p in parts]
+        out[name] = "\n".join(pieces)
     return out

@@ -60,20 +60,24 @@ ERROR = "error"
 MARK_FIELDS = ["tool", "frame", "details"]
 
 
-_BUILT: dict[tuple, Column] = {}
+_BUILT: dict[tuple, tuple[object, Column]] = {}
 
 
 def built_once(key: str, inputs: tuple[Column, ...], build: Callable[[], Column]) -> Column:
-    """Build a large expression once per SparkContext and input columns, then reuse it.
+    """Build a large expression once per JVM gateway and input columns, then reuse it.
 
     Columns are immutable, unresolved expressions, so the same object can serve any number of
-    DataFrames; building the annotation expression node by node costs more than a second.
+    DataFrames and sessions of the same JVM; building the annotation expression node by node
+    over py4j costs more than a second. The cached gateway is compared by identity, so a new
+    JVM never receives a column of an old one.
     """
-    sc = SparkContext._active_spark_context
-    key = (id(sc), key, tuple(str(c) for c in inputs))
-    if key not in _BUILT:
-        _BUILT[key] = build()
-    return _BUILT[key]
+    gateway = SparkContext._gateway
+    cache_key = (key, tuple(str(c) for c in inputs))
+    hit = _BUILT.get(cache_key)
+    if hit is None or hit[0] is not gateway:
+        hit = (gateway, build())
+        _BUILT[cache_key] = hit
+    return hit[1]
 
 
 def _row(ai: Column, ii: Column | None, kind: str, task: Column | None, **fields: Column) -> Column:

@@ -43,17 +43,23 @@ def local_session(cores: int | str = "*", app_name: str = "crowdsift") -> SparkS
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, choosing a private one only when unset.
 
-    A cluster names this folder in its configuration (``spark.checkpoint.dir``); a local session
-    without one gets a fresh temporary folder so tests never share state.
+    A cluster names this folder in its configuration (``spark.checkpoint.dir``) on a file system
+    every executor and a restarted driver can reach. Only a local session (``local[...]``
+    master) without one gets a fresh temporary folder, so tests never share state; a cluster
+    session without one is an error rather than a silent machine-local folder.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
         return configured
     current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crowdsift-ckpt-"))
-        current = spark.sparkContext.getCheckpointDir()
-    return current
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"set {CHECKPOINT_DIR_CONF} to a shared folder (HDFS, object store) for this cluster"
+        )
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crowdsift-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

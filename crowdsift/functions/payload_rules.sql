@@ -1,6 +1,6 @@
--- The payload rules, stated over DuckDB's JSON functions. Continues the WITH clause of a source
--- statement that defines rec(k, fields_ok, mj, aj, ...): one row per input (record or
--- message) with a unique key k, whether its own fields are acceptable, and its metadata and
+-- The payload rules, stated over DuckDB's JSON functions. Continues the WITH clause of an input
+-- that defines rec(k, fields_ok, mj, aj, ...): one row per input (record or message) with a
+-- unique key k, whether its own fields are acceptable, and its metadata and
 -- annotations as JSON. Each query's statement then appends its final SELECT.
 --   accepted: inputs whose fields and both payloads are acceptable
 --   el:       one row per flattened annotation (kind single, multiple, survey or drawing)

@@ -1,7 +1,7 @@
--- Database records as the source of the payload rules: one row per record, keyed by id, with
+-- Database records as an input of the payload rules: one row per record, keyed by id, with
 -- its comma-joined subject ids split into a list (empty text gives an empty list; a piece that
--- is not a plain base-10 integer in bigint range nulls the list).
-WITH rec AS (
+-- is not a plain base-10 integer in bigint range nulls the list). Opens the WITH clause.
+WITH rec_db AS (
   SELECT *, id AS k, true AS fields_ok,
     CASE WHEN json_valid(metadata) THEN metadata::JSON END AS mj,
     CASE WHEN json_valid(annotations) THEN annotations::JSON END AS aj,

@@ -2,8 +2,8 @@
 registered as views under their own names. Tests run them next to the Spark jobs and compare
 the results; they are a second, independent statement of the rules, not part of any job.
 
-Statements about parsed payloads are assembled from three parts: a *source* (database records
-or classification messages, each defining ``rec``), the shared payload rules, and the query's
+Statements about parsed payloads are assembled from three parts: an *input* (database records,
+classification messages or both, defining ``rec``), the shared payload rules, and the query's
 own final SELECT, each kept beside the code it checks.
 """
 
@@ -13,12 +13,14 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-RECORDS = "functions/record_source.sql"
-MESSAGES = "streaming/message_source.sql"
 RULES = "functions/payload_rules.sql"
+# Inputs of the payload rules: the parts that open the WITH clause and define ``rec``.
+RECORDS = ("functions/record_source.sql", "functions/records_as_input.sql")
+MESSAGES = ("functions/record_source.sql", "streaming/message_source.sql", "streaming/messages_as_input.sql")
+BOTH = ("functions/record_source.sql", "streaming/message_source.sql", "operators/latest_input.sql")
 
-# Query name -> (source, final parts). A source of None means the statement stands alone.
-STATEMENTS: dict[str, tuple[str | None, tuple[str, ...]]] = {
+# Query name -> (input parts, final parts). No input means the statement stands alone.
+STATEMENTS: dict[str, tuple[tuple[str, ...] | None, tuple[str, ...]]] = {
     "split_subject_ids": (None, ("functions/split_subject_ids.sql",)),
     "workflow_label_dictionary": (None, ("operators/workflow_label_dictionary.sql",)),
     "jdbc_classifications_scan": (None, ("sources/classification_records_scan.sql",)),
@@ -41,6 +43,7 @@ STATEMENTS: dict[str, tuple[str | None, tuple[str, ...]]] = {
     "export_all_projects": (RECORDS, ("operators/export_rows.sql", "operators/all_projects_export.sql")),
     "stream_to_warehouse": (MESSAGES, ("operators/classifications_table.sql",)),
     "stream_labelled_export": (MESSAGES, ("operators/export_rows.sql", "operators/labelled_export.sql")),
+    "classification_latest_versions": (BOTH, ("operators/classification_latest_versions.sql",)),
 }
 
 
@@ -51,6 +54,6 @@ def _read(rel: str) -> str:
 def statements() -> dict[str, str]:
     out = {}
     for name, (source, parts) in STATEMENTS.items():
-        pieces = ([_read(source), _read(RULES)] if source else []) + [_read(p) for p in parts]
+        pieces = ([_read(p) for p in source] + [_read(RULES)] if source else []) + [_read(p) for p in parts]
         out[name] = "\n".join(pieces)
     return out

@@ -25,8 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,18 +63,20 @@ _BUILT: dict[tuple, tuple[object, Column]] = {}
 
 
 def built_once(key: str, inputs: tuple[Column, ...], build: Callable[[], Column]) -> Column:
-    """Build a large expression once per JVM gateway and input columns, then reuse it.
+    """Build a large expression once per SparkContext and input columns, then reuse it.
 
     Columns are immutable, unresolved expressions, so the same object can serve any number of
-    DataFrames and sessions of the same JVM; building the annotation expression node by node
-    over py4j costs more than a second. The cached gateway is compared by identity, so a new
-    JVM never receives a column of an old one.
+    DataFrames; building the annotation expression node by node over py4j costs more than a
+    second. The cached context is compared by identity, so a new context rebuilds.
     """
-    gateway = SparkContext._gateway
+    session = SparkSession.getActiveSession()
+    if session is None:
+        return build()
+    sc = session.sparkContext
     cache_key = (key, tuple(str(c) for c in inputs))
     hit = _BUILT.get(cache_key)
-    if hit is None or hit[0] is not gateway:
-        hit = (gateway, build())
+    if hit is None or hit[0] is not sc:
+        hit = (sc, build())
         _BUILT[cache_key] = hit
     return hit[1]
 

@@ -135,10 +135,16 @@ def csv_project_parts(
 
 
 def export_all_projects(
-    records: DataFrame, strings: DataFrame, folder: str, on_error: str = N.QUARANTINE
+    records: DataFrame,
+    strings: DataFrame,
+    folder: str,
+    on_error: str = N.QUARANTINE,
+    rows_per_file: int | None = None,
 ) -> list[str]:
     """Every project's labelled export in one run, one CSV file per project.
 
-    Records are parsed and validated once for all projects.
+    Records are parsed and validated once for all projects. ``rows_per_file`` lets a very large
+    project be written as several files by several tasks (see
+    :func:`crowdsift.sources.csv.write_csv_per_project`).
     """
-    return C.write_csv_per_project(export_rows(records, strings, None, on_error), folder)
+    return C.write_csv_per_project(export_rows(records, strings, None, on_error), folder, rows_per_file=rows_per_file)

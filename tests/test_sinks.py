@@ -165,3 +165,19 @@ def test_normalize_delivers_all_tables_from_one_parse(spark, small, tmp_folder):
     for table, expected in ((A.CLASSIFICATIONS, nz.classifications), (A.METADATA, nz.metadata), (A.ANNOTATIONS, nz.annotations), (A.QUARANTINE, nz.rejected)):
         got = spark.read.schema(expected.schema).parquet(paths[table])
         assert _multiset(got) == _multiset(expected), table
+
+
+def test_large_projects_can_be_split_into_several_files(spark, small, tmp_folder):
+    records, strings, _ = small
+    folder = os.path.join(tmp_folder, "split")
+    written = J.export_all_projects(records, strings, folder, rows_per_file=20)
+    expected = J.export_rows(records, strings, None)
+    per_project = Counter(r.project_id for r in expected.select("project_id").collect())
+    files_per_project = Counter(int(os.path.basename(p.replace("file:", "")).split("-")[0]) for p in written)
+    for pid, n in per_project.items():
+        assert files_per_project[pid] <= -(-n // 20)
+    assert max(files_per_project.values()) > 1
+    total = Counter()
+    for path in written:
+        total += _multiset(C.read_export_csv(spark, path.replace("file:", "")))
+    assert total == _multiset(expected)

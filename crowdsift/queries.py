@@ -275,7 +275,8 @@ def stream_labelled_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Database rows upserted first, then decoded stream messages; the current row per id."""
+    """Database rows and decoded stream messages upserted into an id-keyed table; the current
+    row per id. (Upserting them in steps gives the same table.)"""
     root = scratch_path(spark, "latest")
     db = LV.database_candidates(N.classifications_table(_accepted(spark, tables_dir)))
     msgs = SP.accepted_messages(
@@ -283,6 +284,5 @@ def classification_latest_versions(spark: SparkSession, tables_dir: str) -> Data
         N.QUARANTINE,
     )
     stream = LV.stream_candidates(msgs.select(*SP.classification_columns(), "msg_time", "kafka_partition", "kafka_offset"))
-    LV.upsert(spark, root, db)
-    LV.upsert(spark, root, stream)
+    LV.upsert(spark, root, db.unionByName(stream))
     return LV.public(LV.read_current(spark, root))

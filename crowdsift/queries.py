@@ -94,22 +94,27 @@ def normalize_classifications(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def classifications_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per accepted classification: database columns without payloads, subject ids as a list, answered tasks."""
     return N.classifications_table(_accepted(spark, tables_dir))
 
 
 def metadata_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per accepted classification with its browser metadata as typed columns."""
     return N.metadata_table(_accepted(spark, tables_dir))
 
 
 def annotations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per flattened answer of accepted classifications: single answer, multiple-choice pick, survey item or drawing mark."""
     return N.annotations_table(_accepted(spark, tables_dir))
 
 
 def split_subject_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record's comma-joined subject ids as a list of integers (null when a piece is not an integer)."""
     return TB.records(spark, tables_dir).select("id", X.split_subject_ids(F.col("subject_ids")).alias("subject_ids"))
 
 
 def answered_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted classification, the task of each flattened annotation in order, repeats kept."""
     return _accepted(spark, tables_dir).select("id", N.answered_tasks(F.col("rows")).alias("answered_tasks"))
 
 
@@ -117,38 +122,47 @@ def answered_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def single_choice_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every annotation whose value is one number, as an integer answer index."""
     return ANS.single_choice_answers(_accepted(spark, tables_dir))
 
 
 def multiple_choice_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every number inside an annotation's value array, with its position in the array."""
     return ANS.multiple_choice_answers(_accepted(spark, tables_dir))
 
 
 def survey_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every survey identification: chosen code, answers per question and filters."""
     return ANS.survey_answers(_accepted(spark, tables_dir))
 
 
 def drawing_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every drawing mark with its tool, frame, detail answers and ordered points."""
     return ANS.drawing_marks(_accepted(spark, tables_dir))
 
 
 def drawing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point of every drawing mark, x and y paired by key suffix."""
     return ANS.drawing_points(_accepted(spark, tables_dir))
 
 
 def viewport_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Browser viewport width and height of each accepted classification."""
     return D.viewport_dimensions(metadata_table(spark, tables_dir))
 
 
 def subject_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Displayed and natural subject image size from the first recorded dimensions."""
     return D.subject_dimensions(metadata_table(spark, tables_dir))
 
 
 def records_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted classification's annotations written back as JSON that parses to the same rows."""
     return ENC.records_to_json(_accepted(spark, tables_dir))
 
 
 def records_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted database classifications as stream messages, for replaying the database through the stream."""
     return ENC.records_to_messages(_accepted(spark, tables_dir))
 
 
@@ -156,14 +170,17 @@ def records_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workflow_primary_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each workflow's label strings in its primary language, parsed into a map."""
     return _strings(spark, tables_dir)
 
 
 def workflow_label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every primary-language label, raw and cleaned for export."""
     return L.label_dictionary(_strings(spark, tables_dir))
 
 
 def annotation_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question, tool and answer wording attached to every flattened annotation."""
     positions = N.annotation_positions(_accepted(spark, tables_dir), "id", "workflow_id")
     return L.annotation_labels(positions, _strings(spark, tables_dir))
 
@@ -247,11 +264,13 @@ def _parsed_stream(spark: SparkSession, tables_dir: str) -> str:
 
 
 def stream_parse_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classification messages decoded into typed records by a drained stream (rejected ones quarantined)."""
     out = _parsed_stream(spark, tables_dir)
     return SJ.read_batches(spark, f"{out}/parsed", SJ.PARSED)
 
 
 def stream_quarantine_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the stream decoder rejects, with their log position and a reason."""
     out = _parsed_stream(spark, tables_dir)
     return SJ.read_batches(spark, f"{out}/quarantine", SJ.REJECTED)
 

@@ -7,8 +7,10 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import model as M
+from crowdsift.operators import encode as ENC
 from crowdsift.operators import normalize as N
 from helpers import record, records_df
 
@@ -218,3 +220,18 @@ def test_random_payloads_match_model(spark, payloads):
             mine = [(x.annotation_index, x.item_index, x.kind, x.task, x.value, x.tool, x.frame) for x in r.rows]
             theirs = [(a, b, c, d["task"], d["value"], d["tool"], d["frame"]) for a, b, c, d in rows]
             assert mine == theirs, p
+
+
+@settings(max_examples=3, deadline=None)
+@given(_payloads)
+def test_random_accepted_payloads_round_trip_through_json(spark, payloads):
+    df = records_df(spark, [record(i, p) for i, p in enumerate(payloads)])
+    ok = N.accepted(N.parse_records(df), N.QUARANTINE)
+    written = ok.select("id", "rows", ENC.annotations_json(F.col("rows")).alias("annotations"))
+    again = N.parse_records(records_df(spark, [record(r.id, r.annotations) for r in written.collect()]))
+    before = {r.id: r.rows for r in written.collect()}
+    for r in again.collect():
+        assert r.reason is None, r.reason
+        strip = [(x.task, x.value, x.choice, x.answers, x.filters, [(p.x, p.y) for p in x.points or []], x.frame, x.tool, x.details) for x in r.rows]
+        orig = [(x.task, x.value, x.choice, x.answers, x.filters, [(p.x, p.y) for p in x.points or []], x.frame, x.tool, x.details) for x in before[r.id]]
+        assert strip == orig

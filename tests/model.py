@@ -277,6 +277,9 @@ def message(value):
         for k in ("id", "project_id", "workflow_id", "created_at", "updated_at"):
             if not _is_long(o.get(k)):
                 raise Reject(k)
+        for k in ("created_at", "updated_at"):
+            if not -62135596800 <= int(o[k]) <= 253402300799:
+                raise Reject(k)
         for k in ("user_id", "user_group_id"):
             if o.get(k) is not None and not _is_long(o.get(k)):
                 raise Reject(k)

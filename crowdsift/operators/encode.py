@@ -92,7 +92,9 @@ def message_value(ok: DataFrame) -> Column:
         else:
             fields.append(F.col(c).alias(c))
     fields.append(F.col("meta").alias("metadata"))
-    fields.append(F.parse_json(annotations_json(F.col("rows"))).alias("annotations"))
+    # A coordinate beyond double range reads as infinity, which JSON cannot carry; such a record's
+    # annotations become null (the message is then rejected on replay) instead of failing the job.
+    fields.append(F.try_parse_json(annotations_json(F.col("rows"))).alias("annotations"))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 

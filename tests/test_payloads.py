@@ -235,3 +235,24 @@ def test_random_accepted_payloads_round_trip_through_json(spark, payloads):
         strip = [(x.task, x.value, x.choice, x.answers, x.filters, [(p.x, p.y) for p in x.points or []], x.frame, x.tool, x.details) for x in r.rows]
         orig = [(x.task, x.value, x.choice, x.answers, x.filters, [(p.x, p.y) for p in x.points or []], x.frame, x.tool, x.details) for x in before[r.id]]
         assert strip == orig
+
+
+# Made-up, mostly malformed payload text: no input may fail the parse, only be rejected.
+_junk = st.one_of(
+    st.text(max_size=40),
+    st.sampled_from(['[{"task":"T","value":1e400}]', '{"viewport":{"w":1e400}}', "[" * 50 + "]" * 50,
+                     '[{"task":"T","value":[{"tool":1,"frame":0,"details":[1e30]}]}]', '{"subject_dimensions":[[1]]}']),
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(_junk, _junk), min_size=20, max_size=40))
+def test_arbitrary_text_is_rejected_not_fatal(spark, pairs):
+    df = records_df(spark, [record(i, a, m) for i, (a, m) in enumerate(pairs)])
+    parsed = N.parse_records(df)
+    rows = parsed.select("id", "reason").collect()
+    assert len(rows) == len(pairs)
+    nz = N.normalize(df, on_error=N.QUARANTINE)
+    assert nz.classifications.count() + nz.rejected.count() == len(pairs)
+    nz.annotations.collect()
+    nz.metadata.collect()

@@ -110,7 +110,8 @@ def _error_row(ai: Column, ii: Column | None, task: Column | None, message: str)
 
 def point_suffix(key: Column) -> Column:
     """Trailing run of digits of a key, or its last character when it ends in no digit."""
-    return F.regexp_extract(key, r"(?s)([0-9]+|.)\z", 1)
+    stem = F.length(F.rtrim(key, F.lit("0123456789")))
+    return F.when(stem < F.length(key), F.substring(key, stem + 1, F.length(key))).otherwise(F.right(key, F.lit(1)))
 
 
 def _survey_row(ai: Column, ii: Column, task: Column, obj: Column) -> Column:
@@ -151,7 +152,7 @@ def _coordinates(mark: Column) -> Column:
     """The coordinate entries of a mark, each tagged once with its suffix and number.
 
     Result: ``array<struct<n, s, is_x, is_y, num, d>>`` (suffix length and text, whether the key
-    is ``x<s>`` / ``y<s>``, whether the value is a number, and the value as a double).
+    is ``x<s>`` / ``y<s>``, whether the value is a finite number, and the value as a double).
     """
     entries = F.filter(F.map_entries(mark), lambda e: ~e["key"].isin(*MARK_FIELDS))
     tagged = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), point_suffix(e["key"]).alias("s"), e["value"].alias("v")))
@@ -162,7 +163,7 @@ def _coordinates(mark: Column) -> Column:
             t["s"].alias("s"),
             (t["k"] == F.concat(F.lit("x"), t["s"])).alias("is_x"),
             (t["k"] == F.concat(F.lit("y"), t["s"])).alias("is_y"),
-            V.is_number(t["v"]).alias("num"),
+            V.is_finite_number(t["v"]).alias("num"),
             V.to_double(t["v"]).alias("d"),
         ),
     )
@@ -339,7 +340,7 @@ def annotations_root_error(text: Column, parsed: Column, items: Column, name: st
     """Why an annotations payload cannot be read as an array; null when it can."""
     return (
         F.when(text.isNull(), F.lit(f"{name} is null"))
-        .when(parsed.isNull(), F.lit(f"{name} is not valid JSON"))
+        .when(parsed.isNull(), V.not_parsed(text, name))
         .when(items.isNull(), F.lit(f"{name} is not a JSON array"))
     )
 

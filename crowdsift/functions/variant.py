@@ -15,9 +15,30 @@ from pyspark.sql import functions as F
 _NUMBER_PREFIXES = ("TIN", "SMA", "INT", "BIG", "FLO", "DOU", "DEC")
 
 
+#: The parser takes payloads of any size, but no single text value in them with more characters.
+LONGEST_TEXT = 20_000_000
+
+
 def parse(text: Column) -> Column:
-    """JSON text -> variant; null when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text -> variant; null when the text is null, not one whole JSON value, or holds a text
+    above LONGEST_TEXT.
+
+    The parser alone stops after the first value and ignores what follows. So the text is parsed as
+    the first of two items of an array, the second being the text's hash: text after the value then
+    either breaks the array or moves the hash.
+    """
+    mark = F.concat(F.lit("h"), F.xxhash64(text).cast("string"))
+    items = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))))
+    whole = lambda a: (F.size(a) == 2) & F.coalesce(F.try_variant_get(F.get(a, 1), "$", "string") == mark, F.lit(False))
+    return F.get(F.transform(F.array(items), lambda a: F.when(whole(a), F.get(a, 0))), 0)
+
+
+def not_parsed(text: Column, name: str) -> Column:
+    """Why :func:`parse` gave nothing for a text that is not null."""
+    return F.when(
+        F.length(text) > LONGEST_TEXT,
+        F.lit(f"{name} is not valid JSON or holds a text above the limit of {LONGEST_TEXT} characters"),
+    ).otherwise(F.lit(f"{name} is not valid JSON"))
 
 
 def as_object(v: Column) -> Column:
@@ -57,6 +78,11 @@ def text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def is_finite_number(v: Column) -> Column:
+    """A JSON number within the range of a double."""
+    return is_number(v) & F.coalesce(F.abs(to_double(v)) < F.lit(float("inf")), F.lit(False))
+
+
 def to_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 

@@ -21,7 +21,7 @@ from crowdsift import schemas as S
 from crowdsift.functions import payloads as P
 from crowdsift.functions import text as X
 from crowdsift.functions import variant as V
-from crowdsift.operators.sizing import spread
+from crowdsift.operators.sizing import spread_if_set
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -44,7 +44,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``reason`` is null for accepted records and otherwise names the first rule broken.
     """
     raw = [F.col(c) for c in S.RECORD_COLUMNS]
-    parsed = spread(records).select(
+    parsed = spread_if_set(records).select(
         *raw,
         V.parse(F.col("metadata")).alias("_mv"),
         V.parse(F.col("annotations")).alias("_av"),
@@ -67,7 +67,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     fields = {f: F.col("_m_" + f) for f in S.METADATA_FIELDS}
     meta_error = (
         F.when(F.col("metadata").isNull(), F.lit("metadata is null"))
-        .when(F.col("_mv_bad"), F.lit("metadata is not valid JSON"))
+        .when(F.col("_mv_bad"), V.not_parsed(F.col("metadata"), "metadata"))
         .otherwise(P.metadata_error(F.col("_mo"), fields))
     )
     checked = fielded.select(
@@ -135,21 +135,22 @@ def classifications_table(ok: DataFrame) -> DataFrame:
     return ok.select(*classification_columns())
 
 
-def metadata_table(ok: DataFrame) -> DataFrame:
-    """One row per accepted record: keys plus the seven typed metadata fields."""
-    return ok.select(*S.KEYS, *[F.col("meta")[f].alias(f) for f in S.METADATA_FIELDS])
+def metadata_table(ok: DataFrame, *more: Column) -> DataFrame:
+    """One row per accepted record: keys plus the seven typed metadata fields, and ``more`` columns."""
+    return ok.select(*S.KEYS, *[F.col("meta")[f].alias(f) for f in S.METADATA_FIELDS], *more)
 
 
-def annotation_positions(ok: DataFrame, *keep: str) -> DataFrame:
+def annotation_positions(ok: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per flattened annotation: ``keep`` columns, ``position`` (0-based) and ``row``."""
     return ok.select(*keep, F.posexplode(F.col("rows")).alias("position", "row"))
 
 
-def annotations_table(ok: DataFrame) -> DataFrame:
-    """One row per flattened annotation, in payload order; an empty payload gives no row."""
-    return annotation_positions(ok, *S.KEYS).select(
-        *S.KEYS, P.annotation_struct(F.col("row")).alias("a")
-    ).select(*S.KEYS, "a.*")
+def annotations_table(ok: DataFrame, *more: Column) -> DataFrame:
+    """One row per flattened annotation, in payload order, with ``more`` columns of its record; an
+    empty payload gives no row."""
+    rows = annotation_positions(ok, *S.KEYS, *more)
+    others = [c for c in rows.columns if c not in (*S.KEYS, "position", "row")]
+    return rows.select(*S.KEYS, P.annotation_struct(F.col("row")).alias("a"), *others).select(*S.KEYS, "a.*", *others)
 
 
 class Normalized(NamedTuple):
@@ -176,7 +177,9 @@ def normalize(
     """
     parsed = parse_records(project_filter(records, project_id))
     if persist:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        # Only rejected records need their JSON text again; the kept frame is much smaller without it.
+        texts = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("metadata", "annotations")}
+        parsed = parsed.withColumns(texts).persist(StorageLevel.MEMORY_AND_DISK)
     ok = accepted(parsed, on_error)
     return Normalized(
         classifications=classifications_table(ok),

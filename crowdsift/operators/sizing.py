@@ -33,16 +33,15 @@ def broadcast_if_bounded(df: DataFrame, payload_bytes: Column, limit: int = DEFA
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+#: Session setting: how many partitions database records are dealt over before they are parsed.
+INPUT_PARTITIONS = "spark.crowdsift.inputPartitions"
 
-    Parsing is CPU-bound, so a small input stored as one unsplittable file would otherwise be
-    parsed by a single task. Large inputs already have at least that many partitions and pass
-    through unchanged (no shuffle). Streaming frames are returned as they are.
+
+def spread_if_set(df: DataFrame) -> DataFrame:
+    """``df`` round-robin over as many partitions as the session setting INPUT_PARTITIONS names.
+
+    Parsing is CPU-bound, so one large file that cannot be split keeps a single task busy. Unset, the
+    default, rows stay where the scan put them and no shuffle is added.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -63,7 +63,9 @@ def warehouse_from_database(
     """Write the three tables (and, with quarantine, the rejected records) as an Avro warehouse.
 
     The parsed records are persisted for the duration of the job so that every record is parsed
-    once for all four outputs. An existing ``root`` is refused.
+    once for all four outputs. The tables are written beside ``root`` and renamed when all are
+    complete, so a failed load leaves nothing behind and can be run again. An existing ``root`` is
+    refused.
     """
     spark = records.sparkSession
     if files.exists(spark, root):
@@ -76,18 +78,20 @@ def warehouse_from_database(
     }
     if on_error == N.QUARANTINE:
         outputs[A.QUARANTINE] = nz.rejected
-    paths = {table: A.table_path(root, table) for table in outputs}
+    staging = files.staging_path(root)
     try:
         A.write_tables(
             spark,
             {
-                paths[table]: (df, {"record_name": A.RECORD_NAMES[table], "namespace": namespace})
+                A.table_path(staging, table): (df, {"record_name": A.RECORD_NAMES[table], "namespace": namespace})
                 for table, df in outputs.items()
             },
         )
+        files.move_folder(spark, staging, root)
     finally:
         nz.parsed.unpersist()
-    return paths
+        files.remove_own_folder(spark, staging)
+    return {table: A.table_path(root, table) for table in outputs}
 
 
 def export_rows(

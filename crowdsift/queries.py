@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crowdsift import schemas as S
 from crowdsift.functions import text as X
 from crowdsift.operators import answers as ANS
+from crowdsift.operators import crowd as CR
 from crowdsift.operators import dimensions as D
 from crowdsift.operators import encode as ENC
 from crowdsift.operators import labels as L
@@ -242,6 +243,25 @@ def export_all_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.read_export_csv(spark, f"{folder}/*.csv")
 
 
+# --- the crowd ------------------------------------------------------------------------------
+
+
+def project_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project, workflow and month: records accepted and rejected, annotations by kind, volunteers."""
+    return CR.project_activity(_parsed(spark, tables_dir))
+
+
+def volunteer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign volunteers' working sessions: classifications with pauses of at most 30 minutes."""
+    return CR.volunteer_sessions(TB.campaign_records(spark, tables_dir))
+
+
+def subject_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of campaign volunteers that chose each single-choice answer, per subject and task."""
+    parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
+    return CR.subject_consensus(N.accepted(parsed, N.QUARANTINE))
+
+
 # --- message stream ------------------------------------------------------------------------
 
 
@@ -282,10 +302,26 @@ def stream_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SJ.read_stream_warehouse(spark, root)[A.CLASSIFICATIONS]
 
 
+def _busiest_messages(spark: SparkSession, tables_dir: str) -> int | None:
+    """The project with the most messages (smallest id on ties); damaged messages don't count."""
+    project = F.get_json_object("value", "$.project_id").try_cast("bigint")
+    messages = TB.messages(spark, tables_dir).where(F.col("topic") == CLASSIFICATION_TOPIC)
+    return busiest_project(messages.select(project.alias("project_id")).where("project_id is not null"))
+
+
+def csv_from_stream_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message stream -> warehouse -> the busiest project's export as one CSV file, read back."""
+    root = scratch_path(spark, "stream-warehouse")
+    _drain(SJ.stream_to_warehouse(_message_stream(spark, tables_dir), root, root + "-checkpoint", SJ.DRAIN))
+    out = scratch_path(spark, "stream-warehouse-export") + ".csv"
+    project = _busiest_messages(spark, tables_dir)
+    return C.read_export_csv(spark, SJ.csv_from_stream_warehouse(spark, root, _strings(spark, tables_dir), project, out))
+
+
 def stream_labelled_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest project's export kept current from the message stream, read back."""
     out = scratch_path(spark, "stream-export")
-    project = busiest_project(TB.records(spark, tables_dir))
+    project = _busiest_messages(spark, tables_dir)
     query = SJ.stream_labelled_export(
         _message_stream(spark, tables_dir), _strings(spark, tables_dir), project, out, out + "-checkpoint", SJ.DRAIN
     )

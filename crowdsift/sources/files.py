@@ -54,6 +54,15 @@ def replace_with(spark: SparkSession, source_file: str, dest_file: str) -> None:
         raise OSError(f"could not move {source_file} to {dest_file}")
 
 
+def move_folder(spark: SparkSession, source: str, dest: str) -> None:
+    """Rename the folder ``source`` to ``dest``, which must not exist."""
+    fs, target = _fs(spark, dest)
+    if fs.exists(target):
+        raise FileExistsError(f"{dest} already exists")
+    if not fs.rename(_fs(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {dest}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a staging folder that the calling job created in this run."""
     fs, p = _fs(spark, folder)

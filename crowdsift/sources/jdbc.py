@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift import schemas as S
+from crowdsift.operators.labels import parsed_strings
 
 POSTGRES_DRIVER = "org.postgresql.Driver"
 
@@ -96,8 +97,8 @@ def read_workflow_strings(
     properties: dict[str, str] | None = None,
     subquery: str | None = None,
 ) -> DataFrame:
-    """``wid``, ``content_id``, ``strings`` (JSON text) of every primary-language content row."""
-    return (
+    """``wid``, ``content_id``, ``strings`` (a map) of every primary-language content row."""
+    return parsed_strings(
         spark.read.format("jdbc")
         .options(url=url, dbtable=subquery or workflow_strings_subquery(), driver=driver, **(properties or {}))
         .load()

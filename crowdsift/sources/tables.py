@@ -10,6 +10,7 @@ from crowdsift import schemas as S
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "classification_records": S.RECORDS,
+    "campaign_classifications": S.RECORDS,
     "classification_messages": S.MESSAGES,
     "workflows": S.WORKFLOWS,
     "workflow_contents": S.WORKFLOW_CONTENTS,
@@ -29,6 +30,11 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "classification_records")
 
 
+def campaign_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw classification rows of campaigns, in which many volunteers see each subject."""
+    return read_table(spark, tables_dir, "campaign_classifications")
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classification message log, read as a static table."""
     return read_table(spark, tables_dir, "classification_messages")

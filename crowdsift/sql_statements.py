@@ -42,7 +42,8 @@ STATEMENTS: dict[str, tuple[tuple[str, ...] | None, tuple[str, ...]]] = {
     "csv_project_parts": (RECORDS, ("operators/export_rows.sql", "operators/labelled_export.sql")),
     "export_all_projects": (RECORDS, ("operators/export_rows.sql", "operators/all_projects_export.sql")),
     "stream_to_warehouse": (MESSAGES, ("operators/classifications_table.sql",)),
-    "stream_labelled_export": (MESSAGES, ("operators/export_rows.sql", "operators/labelled_export.sql")),
+    "stream_labelled_export": (MESSAGES, ("operators/export_rows.sql", "streaming/busiest_project_export.sql")),
+    "csv_from_stream_warehouse": (MESSAGES, ("operators/export_rows.sql", "streaming/busiest_project_export.sql")),
     "classification_latest_versions": (BOTH, ("operators/classification_latest_versions.sql",)),
 }
 

@@ -36,8 +36,9 @@ PLACES = PASSAGE - ANCHOR + 1
 ROW = PLACES - 1 + PASSAGE + 4
 #: Long texts are worked on in blocks of this many bytes that share PASSAGE - 1 bytes.
 BLOCK = 1 << 20
-#: Bytes of text whose anchors meet in one task.
+#: Bytes of text whose anchors meet in one task, and into how many ranges their suffixes are split.
 TEXT_PER_RANGE = 16 << 20
+SUFFIX_RANGES = 4
 BASES = (0x9E3779B97F4A7C15 | 1, 0xC2B2AE3D27D4EB4F | 1)
 
 
@@ -79,13 +80,17 @@ def _portions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield frame.iloc[part]
 
 
-def _deal(target: np.ndarray, columns: dict[str, np.ndarray], shared: dict[str, np.ndarray]) -> pd.DataFrame:
-    """One packed row for each target group, with its share of ``columns`` and all of ``shared``."""
-    order = np.argsort(target, kind="stable")
-    groups, start = np.unique(target[order], return_index=True)
-    ends = np.append(start[1:], len(order))
-    parts = [{k: v[order[a:b]] for k, v in columns.items()} | shared for a, b in zip(start, ends, strict=True)]
-    return pd.DataFrame({"part": groups.astype(np.int32), "packed": [pickle.dumps(p, protocol=5) for p in parts]})
+def _deal(part: np.ndarray, columns: dict[str, np.ndarray], docs: dict[str, np.ndarray]) -> pd.DataFrame:
+    """One packed row for each value of ``part``, with its share of ``columns`` and those of ``docs``
+    that the column ``doc`` numbers."""
+    order = np.argsort(part, kind="stable")
+    groups, start = np.unique(part[order], return_index=True)
+    packed = []
+    for mine in np.split(order, start[1:]):
+        used, number = np.unique(columns["doc"][mine], return_inverse=True)
+        content = {k: v[mine] for k, v in columns.items()} | {k: v[used] for k, v in docs.items()}
+        packed.append(pickle.dumps(content | {"doc": number.astype(np.uint32)}, protocol=5))
+    return pd.DataFrame({"part": groups.astype(np.int32), "packed": packed})
 
 
 def _gather(packed: pd.Series) -> dict[str, np.ndarray]:
@@ -106,10 +111,10 @@ _PACKED = "part int, packed binary"
 
 def _for_documents(found: dict[str, np.ndarray], groups: int, doc: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     """Results by document, dealt over ``groups`` by the documents' row keys."""
-    used, doc = np.unique(doc, return_inverse=True)
-    rows = found["rows"][used]
-    part = (mixed(rows.view(np.uint64)) % np.uint64(groups)).astype(np.int64)[doc]
-    return _deal(part, {"doc": doc} | columns, {"ids": found["ids"][used], "rows": rows})
+    if not len(doc):
+        return pd.DataFrame({"part": np.zeros(0, np.int32), "packed": []})
+    part = (mixed(found["rows"].view(np.uint64)) % np.uint64(groups)).astype(np.int64)[doc]
+    return _deal(part, {"doc": doc} | columns, {"ids": found["ids"], "rows": found["rows"]})
 
 
 def _shared_anchors(texts: DataFrame, ranges: int) -> DataFrame:
@@ -124,9 +129,12 @@ def _shared_anchors(texts: DataFrame, ranges: int) -> DataFrame:
                     place.append((at + offset).astype(np.uint32))
                     key.append(value.astype(np.uint64))
             key = np.concatenate(key)
-            shared = {"ids": frame["doc_id"].to_numpy(np.int64), "rows": frame["row"].to_numpy(np.int64)}
-            part = ((key >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            yield _deal(part, {"doc": np.concatenate(doc), "place": np.concatenate(place), "key": key}, shared)
+            if not len(key):
+                continue
+            docs = {"ids": frame["doc_id"].to_numpy(np.int64), "rows": frame["row"].to_numpy(np.int64)}
+            # Anchors have low hashes by their nature, so these are hashed again to deal them evenly.
+            part = mixed(key ^ np.uint64(BASES[1])) % np.uint64(ranges)
+            yield _deal(part, {"doc": np.concatenate(doc), "place": np.concatenate(place), "key": key}, docs)
 
     def meet(found: dict[str, np.ndarray]) -> pd.DataFrame:
         order = np.argsort(found["key"], kind="stable")
@@ -174,23 +182,29 @@ def _splitters(texts: DataFrame, ranges: int, documents: int = 400) -> np.ndarra
     return keys[np.arange(1, ranges) * len(keys) // ranges] if len(keys) else keys
 
 
-def _first_documents(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each distinct suffix row and each start before its anchor, the smallest id that has the
-    passage; ``first`` is the smallest id of each row. Starts that a row does not cover get the highest
-    number."""
-    none = np.iinfo(np.int64).max
-    out = np.full((len(rows), PLACES), none)
+def _passage_hashes(rows: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
+    """Every passage of the suffix rows: its row, counted from ``offset``, its start before the anchor,
+    and two hashes that only equal passages share."""
+    before = np.arange(PLACES)
+    row, place = np.nonzero((before >= rows[:, ROW - 4, None]) & (before <= rows[:, ROW - 3, None]))
     hashes = []
     for base in BASES:
         power = np.multiply.accumulate(np.append(np.uint64(1), np.full(ROW - 5, base, np.uint64)))
         back = np.multiply.accumulate(np.append(np.uint64(1), np.full(ROW - 5, pow(base, -1, 2**64), np.uint64)))
         sums = np.zeros((len(rows), ROW - 3), np.uint64)
         np.cumsum((rows[:, : ROW - 4].astype(np.uint64) + np.uint64(1)) * power, axis=1, out=sums[:, 1:])
-        start = PLACES - 1 - np.arange(PLACES)
-        hashes.append((sums[:, start + PASSAGE] - sums[:, start]) * back[start])
-    before = np.arange(PLACES)
-    row, place = np.nonzero((before >= rows[:, ROW - 4, None]) & (before <= rows[:, ROW - 3, None]))
-    a, b = hashes[0][row, place], hashes[1][row, place]
+        start = PLACES - 1 - place
+        hashes.append((sums[row, start + PASSAGE] - sums[row, start]) * back[start])
+    return (row + offset).astype(np.int32), place.astype(np.int8), *hashes
+
+
+def _first_documents(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each distinct suffix row and each start before its anchor, the smallest id that has the
+    passage; ``first`` is the smallest id of each row. Starts that a row does not cover get the highest
+    number."""
+    out = np.full((len(rows), PLACES), np.iinfo(np.int64).max)
+    parts = [_passage_hashes(rows[at : at + 4096], at) for at in range(0, len(rows), 4096)]
+    row, place, a, b = map(np.concatenate, zip(*parts, strict=True))
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
     start = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
@@ -203,7 +217,7 @@ def _spans(texts: DataFrame, ranges: int) -> DataFrame:
     """``row`` with the ``starts`` and ``ends``, in bytes, of what earlier documents have."""
     places = stored(_shared_anchors(texts, ranges), "shared-anchors")
     places = broadcast_if_bounded(places, F.length("places") / 2)
-    splitters = _splitters(texts, ranges)
+    splitters = _splitters(texts, SUFFIX_RANGES * ranges)
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _portions(frames):
@@ -241,8 +255,8 @@ def _spans(texts: DataFrame, ranges: int) -> DataFrame:
         np.minimum.at(first, mine, ids)
         earliest = _first_documents(distinct, first)
         out_doc, start, end = [], [], []
-        for at in range(0, len(doc), 1 << 17):
-            part = slice(at, at + (1 << 17))
+        for at in range(0, len(doc), 1 << 15):
+            part = slice(at, at + (1 << 15))
             # Starts in rising order: from the farthest before the anchor to the anchor itself.
             repeated = (earliest[mine[part]] < ids[part, None])[:, ::-1]
             edge = np.diff(np.pad(repeated.astype(np.int8), ((0, 0), (1, 1))), axis=1)

@@ -29,6 +29,8 @@ BANDS = 32
 BAND_SIZE = 5
 #: Pairs that one copy of a much compared document's text serves.
 PAIRS_PER_COPY = 256
+#: Texts of a bucket's largest group that the texts outside it are compared with, before all others are.
+LOTS = 6
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
@@ -101,6 +103,23 @@ def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return met.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a", "b").union(pairs.select("b", "a"))
+
+
+def _open_buckets(cells: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """The buckets (bucket, id) that hold texts of several components, with each text's component and
+    the bucket's largest one."""
+    placed = cells.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component")
+    )
+    counted = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = counted.groupBy("bucket").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("kinds")
+    )
+    return stored(placed.join(largest.where("kinds > 1"), "bucket").drop("kinds"), name)
+
+
 def groups(docs: DataFrame, least: float = 0.8, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
     """The group of near duplicates that each document is in: ``doc_id``, ``copy_of`` and ``class_id``.
 
@@ -137,18 +156,24 @@ def groups(docs: DataFrame, least: float = 0.8, bands: int = BANDS, band_size: i
     links = stored(_alike(tested, texts, least), "links")
     found = components(links)
 
-    # Whoever is outside the largest group of its bucket meets all the others there that are not in its own.
-    placed = cells.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component")
-    )
-    counted = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = counted.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("kinds"))
-    split = stored(placed.join(largest.where("kinds > 1"), "bucket").drop("kinds"), "open-buckets")
+    # Most texts that the first one of a bucket did not catch are like some others there: try a few.
+    split = _open_buckets(cells, found, "half-open-buckets")
+    few = split.where("component != largest").select("bucket", F.col("id").alias("a"))
+    lots = (F.min(F.struct(F.xxhash64(F.lit(i), "id", "bucket").alias("lot"), F.col("id").alias("pivot")))["pivot"] for i in range(LOTS))
+    pivots = split.where("component = largest").groupBy("bucket").agg(F.array_distinct(F.array(*lots)).alias("pivots"))
+    tried = few.join(pivots, "bucket").select("a", F.explode("pivots").alias("b")).distinct()
+    tried = stored(tried.join(_both_ways(tested), ["a", "b"], "left_anti"), "more-pairs")
+    tested, links = tested.unionByName(tried), links.unionByName(stored(_alike(tried, texts, least), "more-links"))
+    found = components(links)
+
+    # Whoever is still outside the largest group of its bucket meets all the others there that are not
+    # in its own.
+    split = _open_buckets(cells, found, "open-buckets")
     few = split.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
     rest = split.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"), "largest")
     open_pairs = few.join(rest, "bucket").where("of_a != of_b and (of_b = largest or a < b)").select("a", "b").distinct()
-    known = tested.union(tested.select("b", "a"))
-    late = stored(_alike(stored(open_pairs.join(known, ["a", "b"], "left_anti"), "open-pairs"), texts, least), "late-links")
+    open_pairs = stored(open_pairs.join(_both_ways(tested), ["a", "b"], "left_anti"), "open-pairs")
+    late = stored(_alike(open_pairs, texts, least), "late-links")
     if not late.isEmpty():
         found = components(links.unionByName(late))
 

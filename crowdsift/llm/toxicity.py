@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,7 +46,8 @@ def _patterns(word: str) -> list[str]:
 
 
 def _found(text: str) -> set[str]:
-    return {pattern for word in set(WORD.findall(text.lower())) for pattern in _patterns(word)}
+    """All patterns in a text, as strings that all texts share, since thousands are held at once."""
+    return {sys.intern(pattern) for word in set(WORD.findall(text.lower())) for pattern in _patterns(word)}
 
 
 def mine_voters(found: list[set[str]], labels: np.ndarray, most: int = 200, least: float = 8.0) -> list[str]:

@@ -7,9 +7,10 @@ a coordinate with a chance equal to their weighted Jaccard similarity. The cost
 number of darts for each document, not of its shingles times the coordinates.
 
 Coordinates are joined in bands. In each band's bucket one random document is compared with the rest,
-text by text, and what is alike becomes one group. Only documents that are still in different groups
-are then compared with each other, so a bucket full of copies costs a line, not a square, and no
-pair that shares a bucket is left open.
+text by text, and what is alike becomes one group, so a bucket full of copies costs a line, not a
+square. Documents that share a bucket but are still in different groups are mostly somewhat alike,
+below the threshold. They get a second, longer signature whose bands tell such pairs from near
+duplicates far better, and all that share one of those are compared with each other.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crowdsift.llm.common import stored
 from crowdsift.llm.components import components
@@ -27,6 +29,9 @@ from crowdsift.llm.shingles import jaccard, mixed, shingle_sets, slices
 
 BANDS = 32
 BAND_SIZE = 5
+#: The longer signature. Half of all pairs at a similarity of 0.5 share a band of the first one, 4 in 100 one of these.
+FINE_BANDS = 178
+FINE_BAND_SIZE = 12
 #: Pairs that one copy of a much compared document's text serves.
 PAIRS_PER_COPY = 256
 #: Texts of a bucket's largest group that the texts outside it are compared with, before all others are.
@@ -81,6 +86,19 @@ def band_keys(texts: list[str], bands: int, band_size: int) -> list[np.ndarray]:
     return [k if n else none for k, n in zip(key.view(np.int64), np.diff(begin), strict=True)]
 
 
+def _banded(docs: DataFrame, bands: int, band_size: int) -> DataFrame:
+    """``docs`` with the column ``text`` replaced by ``bands``, the hashes of its signature's bands."""
+    kept = [c for c in docs.columns if c != "text"]
+
+    def bands_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for part in slices(frame["text"].tolist(), each=8 * bands * band_size):
+                rows = frame.iloc[part]
+                yield rows[kept].assign(bands=band_keys(rows["text"].tolist(), bands, band_size))
+
+    return docs.select(*kept, "text").mapInPandas(bands_of, docs.select(*kept).schema.add("bands", T.ArrayType(T.LongType())))
+
+
 def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose texts have a similarity of at least ``least``.
 
@@ -127,19 +145,11 @@ def groups(docs: DataFrame, least: float = 0.8, bands: int = BANDS, band_size: i
     documents that chains of texts with a similarity of ``least`` or more lead to. Documents that are
     like no other are their own class. A null text counts as an empty one, and texts without words are
     only like exact copies. Rows without an id are left out; equal rows appear once each. With the
-    default bands a pair at a similarity of 0.8 is missed with a chance of 3 in a million.
+    default bands a pair at a similarity of 0.8 is missed with a chance of 6 in a million.
     """
-
-    def bands_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for part in slices(frame["text"].tolist()):
-                rows = frame.iloc[part]
-                keys = band_keys(rows["text"].tolist(), bands, band_size)
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "text_key": rows["text_key"], "bands": keys})
-
     text = F.coalesce("text", F.lit(""))
     keyed = docs.where("doc_id is not null").select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("text_key"))
-    signed = stored(keyed.mapInPandas(bands_of, "doc_id long, text_key binary, bands array<long>"), "signatures")
+    signed = stored(_banded(keyed, bands, band_size), "signatures")
     distinct = signed.groupBy("text_key").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     nodes = stored(distinct.select("text_key", F.col("first.doc_id").alias("id"), F.col("first.bands").alias("bands")), "texts")
 
@@ -166,9 +176,12 @@ def groups(docs: DataFrame, least: float = 0.8, bands: int = BANDS, band_size: i
     tested, links = tested.unionByName(tried), links.unionByName(stored(_alike(tried, texts, least), "more-links"))
     found = components(links)
 
-    # Whoever is still outside the largest group of its bucket meets all the others there that are not
-    # in its own.
-    split = _open_buckets(cells, found, "open-buckets")
+    # Texts in buckets that still hold several groups are dealt to finer buckets. There, whoever is
+    # outside the largest group meets all the others that are not in its own.
+    unsettled = _open_buckets(cells, found, "open-buckets").select("id").distinct()
+    fine = _banded(texts.join(unsettled, "id", "left_semi"), FINE_BANDS, FINE_BAND_SIZE)
+    fine = stored(fine.select("id", F.explode("bands").alias("bucket")), "fine-buckets")
+    split = _open_buckets(fine, found, "open-fine-buckets")
     few = split.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
     rest = split.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"), "largest")
     open_pairs = few.join(rest, "bucket").where("of_a != of_b and (of_b = largest or a < b)").select("a", "b").distinct()

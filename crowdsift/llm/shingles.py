@@ -27,11 +27,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def slices(texts: Sequence[str | None], size: int = 1 << 20) -> Iterator[slice]:
-    """Cut a list of texts where about ``size`` characters are full, to keep arrays small."""
+def slices(texts: Sequence[str | None], size: int = 1 << 20, each: int = 0) -> Iterator[slice]:
+    """Cut a list of texts where about ``size`` characters are full, to keep arrays small. Every text
+    counts as ``each`` characters more than it has."""
     start = chars = 0
     for i, text in enumerate(texts):
-        chars += len(text or "")
+        chars += len(text or "") + each
         if chars >= size:
             yield slice(start, i + 1)
             start, chars = i + 1, 0

@@ -66,23 +66,80 @@ def volunteer_sessions(records: DataFrame, gap_minutes: float = 30) -> DataFrame
     )
 
 
+def _rows_by_subject(ok: DataFrame, kind: str) -> DataFrame:
+    """The annotation rows of one kind for each distinct subject of a record, with who gave them.
+    Records without a volunteer each count as one of their own."""
+    return ok.select(
+        "workflow_id",
+        F.explode(F.array_distinct(X.split_subject_ids(F.col("subject_ids")))).alias("subject_id"),
+        F.struct("user_id", F.when(F.col("user_id").isNull(), F.col("id")).alias("record")).alias("volunteer"),
+        "created_at",
+        "id",
+        F.filter("rows", lambda r: r["kind"] == kind).alias("rows"),
+    ).where("subject_id is not null")
+
+
 def subject_consensus(ok: DataFrame) -> DataFrame:
     """Per workflow, subject and task, the share of volunteers that chose each single-choice answer.
 
     Only a volunteer's first answer to a task about a subject counts. Records without a volunteer each
     count as one of their own.
     """
-    answers = ok.select(
-        "workflow_id",
-        F.explode(F.array_distinct(X.split_subject_ids(F.col("subject_ids")))).alias("subject_id"),
-        F.struct("user_id", F.when(F.col("user_id").isNull(), F.col("id")).alias("record")).alias("volunteer"),
-        "created_at",
-        "id",
-        F.filter("rows", lambda r: r["kind"] == P.SINGLE).alias("rows"),
-    ).select("*", F.explode("rows").alias("row"))
+    answers = _rows_by_subject(ok, P.SINGLE).select("*", F.explode("rows").alias("row"))
     first = F.min(F.struct("created_at", "id", "row.annotation_index", "row.value"))["value"]
     of = ["workflow_id", "subject_id", "task"]
-    counted = answers.where("subject_id is not null").groupBy(*of[:2], F.col("row.task").alias("task"), "volunteer").agg(first.alias("value"))
+    counted = answers.groupBy(*of[:2], F.col("row.task").alias("task"), "volunteer").agg(first.alias("value"))
     votes = counted.groupBy(*of, "value").agg(F.count(F.lit(1)).alias("votes"))
     voters = F.sum("votes").over(Window.partitionBy(*of))
     return votes.withColumn("voters", voters).withColumn("share", F.col("votes") / F.col("voters"))
+
+
+def survey_consensus(ok: DataFrame) -> DataFrame:
+    """Per workflow, subject and task, the species that volunteers agree on and what they say about them.
+
+    A volunteer's first record with an identification is their report, with one vote for each distinct
+    choice in it. As many choices are kept as the median report names (rounded up), those with most
+    votes first. ``answers`` holds, for each question, the share of a choice's votes that give an answer.
+    """
+    of = ["workflow_id", "subject_id", "task"]
+    rows = _rows_by_subject(ok, P.SURVEY)
+    by_task = rows.select("*", F.explode(F.array_distinct(F.transform("rows", lambda r: r["task"]))).alias("task"))
+    said = F.transform(
+        F.filter("rows", lambda r: r["task"].eqNullSafe(F.col("task"))), lambda r: F.struct(r["choice"], r["answers"])
+    )
+    first = F.min_by(said, F.struct("created_at", "id")).alias("said")
+    reports = by_task.groupBy(*of, "volunteer").agg(first)
+
+    named = F.size(F.array_distinct(F.transform("said", lambda s: s["choice"])))
+    tasks = reports.groupBy(*of).agg(F.count(F.lit(1)).alias("reports"), F.ceil(F.median(named)).alias("kept"))
+
+    # A vote is counted as a row without a question, next to the answers that came with it.
+    votes = reports.select(*of, "volunteer", F.inline("said").alias("choice", "answers"))
+    answered = votes.select(*of, "volunteer", "choice", F.explode("answers").alias("question", "given"))
+    answered = answered.withColumn("answer", F.explode("given")).drop("given").where("answer is not null")
+    nothing = F.lit(None).cast("string")
+    parts = votes.drop("answers").withColumns({"question": nothing, "answer": nothing}).unionByName(answered).distinct()
+    counted = parts.groupBy(*of, "choice", "question", "answer").agg(F.count(F.lit(1)).alias("n"))
+    is_vote = F.col("question").isNull()
+    choices = counted.groupBy(*of, "choice").agg(
+        F.max(F.when(is_vote, F.col("n"))).alias("votes"),
+        F.collect_list(F.when(~is_vote, F.struct("question", "answer", "n"))).alias("given"),
+    )
+
+    def shares(question: Column) -> Column:
+        given = F.filter("given", lambda g: g["question"] == question)
+        return F.map_from_entries(F.transform(given, lambda g: F.struct(g["answer"], g["n"] / F.col("votes"))))
+
+    questions = F.array_distinct(F.transform("given", lambda g: g["question"]))
+    place = F.row_number().over(Window.partitionBy(*of).orderBy(F.desc("votes"), "choice"))
+    ranked = choices.withColumn("rank", place).alias("c")
+    same = [F.col(f"c.{name}").eqNullSafe(F.col(f"t.{name}")) for name in of]
+    return ranked.join(tasks.alias("t"), same).where("rank <= kept").select(
+        *(f"c.{name}" for name in of),
+        "choice",
+        "rank",
+        "votes",
+        "reports",
+        (F.col("votes") / F.col("reports")).alias("share"),
+        F.map_from_arrays(questions, F.transform(questions, shares)).alias("answers"),
+    )

@@ -262,6 +262,12 @@ def subject_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CR.subject_consensus(N.accepted(parsed, N.QUARANTINE))
 
 
+def survey_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species that campaign volunteers agree on per subject and task, with the shares of their answers."""
+    parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
+    return CR.survey_consensus(N.accepted(parsed, N.QUARANTINE))
+
+
 # --- message stream ------------------------------------------------------------------------
 
 

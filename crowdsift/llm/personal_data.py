@@ -115,9 +115,8 @@ def revealing(near: DataFrame, docs: DataFrame, disclosure: float = DISCLOSURE)
         F.count_distinct("row").alias("together"), F.count_distinct("around").alias("surroundings")
     )
     pairs = stored(pairs.where(F.col("surroundings") >= MIN_SURROUNDINGS), "companions")
-    terms = broadcast_if_bounded(pairs.select("term").distinct(), F.length("term"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    spoken = docs.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    spoken = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     entities = near.groupBy("entity").agg(F.count_distinct("row").alias("known"))
     total = float(max(2, docs.count()))
     given = F.log2(F.least(F.col("together") / F.col("uses"), F.lit(1.0)))

@@ -1,16 +1,18 @@
 """Finding and masking personal data, and the words that give it away.
 
 Emails, network addresses, card and phone numbers are protected entities and are found by their form.
-Masking them is not enough where a word near an entity occurs almost only there: a nickname next to
-an address reveals the address. So the corpus is asked how strongly each word near an entity reveals
-it: the information that the word gives about the entity, as a share of all there is to know,
-1 + log2 P(entity | word) / -log2 P(entity). Words above the disclosure threshold are masked too.
+Masking them is not enough where a word occurs almost only in documents with an entity: a nickname
+reveals the address of who bears it. So the corpus is asked how strongly each word of a document reveals
+its entities: the information that the word gives about the entity, as a share of all there is to know,
+1 + log2 P(entity | word) / -log2 P(entity). Words above the disclosure threshold are masked too,
+wherever they stand in a document that holds the entity.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,11 +31,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
 
-#: Characters on each side of an entity in which words may reveal it, and the least length of such words.
-REACH = 60
-MIN_WORD = 4
-#: Different surroundings in which a word must accompany an entity, so that copies of a text don't count.
-MIN_SURROUNDINGS = 3
+#: Different texts that must hold both a word and an entity before the word can reveal it. Copies, also
+#: those that differ in marks, digits or capitals only, are one text.
+MIN_TEXTS = 3
+#: Words that are no names: one or two plain small letters, as in "to".
+PARTICLE = "^[a-z]{1,2}$"
 DISCLOSURE = 0.9
 
 
@@ -62,68 +64,107 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _words_near(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, str, str, int, int]]:
-    """Entity, its surroundings, and each word near it with its place."""
+def _keys(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
+    """What the entities of a text are counted by: kind and value, whatever the case or the marks in numbers."""
+    keys = set()
     for kind, start, end in spans:
-        # Words that the border of the reach cuts are left out: they would be other words.
-        low, high = max(0, start - REACH), min(len(text), end + REACH)
-        words = [m for a, b in ((low, start), (end, high)) for m in WORD.finditer(text, a, b)]
-        words = [m for m in words if not (m.start() == low > 0 and text[low - 1].isalpha()) and not (m.end() == high < len(text) and text[high].isalpha())]
-        before, after = [m[0] for m in words if m.end() <= start][-1:], [m[0] for m in words if m.start() >= end][:1]
-        for m in words:
-            if len(m[0]) >= MIN_WORD:
-                yield kind + ":" + text[start:end].lower(), " ".join(before + after).lower(), m[0].lower(), m.start(), m.end()
+        value = text[start:end].lower()
+        keys.add(f"{kind}:{''.join(DIGITS.findall(value)) if kind in ('card', 'phone') else value}")
+    return sorted(keys)
+
+
+def _words(text: str) -> Iterator[tuple[str, int, int]]:
+    """Every word in lower case with its place. Only letters make words, as in :func:`_distinct_words`."""
+    for match in WORD.finditer(text):
+        if match[0].isalpha():
+            yield match[0].lower(), *match.span()
+            continue
+        end = match.start()
+        for letters, run in groupby(match[0], str.isalpha):
+            start, end = end, end + len(list(run))
+            if letters:
+                yield text[start:end].lower(), start, end
+
+
+def _distinct_words(text: Column, particles: bool = True) -> Column:
+    """The different words of a text in lower case, with or without particles."""
+    words = F.array_distinct(F.split(text, r"[^\p{L}]+"))
+    words = words if particles else F.filter(words, lambda word: ~word.rlike(PARTICLE))
+    return F.array_remove(F.array_distinct(F.transform(words, F.lower)), "")
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-_NEAR = "array<struct<entity:string,around:string,term:string,start:int,end:int>>"
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
-    """doc_id, a key of the row, its entities and the words near them; texts are left behind."""
+    """doc_id, a key of the row, its entities and their keys; only texts with entities are kept."""
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             spans = [entity_spans(text) for text in frame["text"]]
-            near = [list(_words_near(text, s)) if s else [] for text, s in zip(frame["text"], spans, strict=True)]
-            struct = lambda names, rows: [dict(zip(names, row, strict=True)) for row in rows]
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"],
                     "row": frame["row"],
-                    "base": [struct(("kind", "start", "end"), s) for s in spans],
-                    "near": [struct(("entity", "around", "term", "start", "end"), n) for n in near],
+                    "base": [[dict(zip(("kind", "start", "end"), span, strict=True)) for span in s] for s in spans],
+                    "keys": [_keys(text, s) for text, s in zip(frame["text"], spans, strict=True)],
+                    "text": [text if s else None for text, s in zip(frame["text"], spans, strict=True)],
                 }
             )
 
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", _key(text).alias("row"), text.alias("text"))
-    return stored(rows.mapInPandas(scan, f"doc_id long, row long, base {_SPANS}, near {_NEAR}"), "entities")
+    return stored(rows.mapInPandas(scan, f"doc_id long, row long, base {_SPANS}, keys array<string>, text string"), "entities")
 
 
 def _key(text: Column) -> Column:
     return F.xxhash64("doc_id", text)
 
 
-def revealing(near: DataFrame, docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+def revealing(pairs: DataFrame, scanned: DataFrame, docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """``entity`` and ``term`` for each word that reveals an entity beyond the threshold.
 
-    ``near`` has one row for each word near an entity (row, entity, around, term). How many documents
-    have a word is counted over all of ``docs``.
+    ``pairs`` has one row for each word of a document with each of its entities (row, copy, entity, term),
+    where copies of a text have the same ``copy``. How many documents have a word is counted over all of
+    ``docs``.
     """
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("row").alias("together"), F.count_distinct("around").alias("surroundings")
-    )
-    pairs = stored(pairs.where(F.col("surroundings") >= MIN_SURROUNDINGS), "companions")
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    spoken = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    entities = near.groupBy("entity").agg(F.count_distinct("row").alias("known"))
+    # Copies are counted in two steps, as there may be very many of one text.
+    together = pairs.groupBy("entity", "term", "copy").agg(F.count(F.lit(1)).alias("n")).groupBy("entity", "term")
+    together = together.agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
+    together = stored(together.where(F.col("texts") >= MIN_TEXTS), "companions")
+    spoken = docs.select(F.explode(_distinct_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    entities = scanned.select(F.explode("keys").alias("entity")).groupBy(F.xxhash64("entity").alias("entity"))
     total = float(max(2, docs.count()))
-    given = F.log2(F.least(F.col("together") / F.col("uses"), F.lit(1.0)))
+    given = F.log2(F.col("together") / F.col("uses"))
     # An entity that half of all documents have is hardly a secret: its information is at least 1 bit.
     information = F.greatest(F.log2(F.lit(total) / F.col("known")), F.lit(1.0))
     share = 1 + given / information
-    return pairs.join(spoken, "term").join(entities, "entity").where(share >= disclosure).select("entity", "term")
+    found = together.join(spoken, "term").join(entities.agg(F.count(F.lit(1)).alias("known")), "entity")
+    return stored(found.where(share >= disclosure).select("entity", "term"), "revealing")
+
+
+def _places_in(text: str, base: list, terms: list) -> list[dict]:
+    wanted, found = set(terms), []
+    entities = sorted((s["start"], s["end"]) for s in base)
+    at = covered = 0
+    for word, start, end in _words(text):
+        while at < len(entities) and entities[at][0] < end:
+            covered = max(covered, entities[at][1])
+            at += 1
+        if start >= covered and word in wanted:
+            found.append({"kind": "term", "start": start, "end": end})
+    return found
+
+
+def _places(text: Column, base: Column, terms: Column) -> Column:
+    """Every place of the words ``terms`` in a text, but for those inside entities; null without words."""
+
+    @F.pandas_udf(_SPANS)
+    def places(texts: pd.Series, bases: pd.Series, terms: pd.Series) -> pd.Series:
+        rows = zip(texts, bases, terms, strict=True)
+        return pd.Series([None if t is None else _places_in(text, base, t) for text, base, t in rows], dtype=object)
+
+    return places(text, base, terms)
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -133,13 +174,15 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataF
     results, each its own.
     """
     scanned = _scanned(docs)
-    near = scanned.select("row", F.inline("near"))
-    told = near.join(revealing(near, docs, disclosure), ["entity", "term"], "left_semi")
-    extra = told.groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("extra")
-    )
-    found = scanned.select("doc_id", "row", "base").join(extra, "row", "left")
-    return found.withColumn("extra", F.coalesce("extra", F.array().cast(_SPANS)))
+    words = _distinct_words(F.col("text"), particles=False)
+    holders = scanned.where("text is not null and size(keys) > 0").select("row", "keys", words.alias("words"))
+    pairs = holders.select("row", "words", F.xxhash64("words").alias("copy"), F.explode("keys").alias("entity"))
+    pairs = pairs.select("row", "copy", F.xxhash64("entity").alias("entity"), F.explode("words").alias("term"))
+    told = broadcast_if_bounded(revealing(pairs, scanned, docs, disclosure), F.length("term") + 8)
+    terms = pairs.join(told, ["entity", "term"], "left_semi").groupBy("row").agg(F.collect_set("term").alias("terms"))
+    found = scanned.join(terms, "row", "left")
+    extra = F.coalesce(_places(F.col("text"), F.col("base"), F.col("terms")), F.array().cast(_SPANS))
+    return found.select("doc_id", "row", "base", extra.alias("extra"))
 
 
 def listed(spans: Column) -> Column:

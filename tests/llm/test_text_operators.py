@@ -136,6 +136,18 @@ def test_word_that_reveals_an_entity_is_masked(spark):
     assert all(rows[i] == texts[i] for i in range(4, len(texts)))
 
 
+def test_revealing_words_are_masked_in_the_whole_text(spark):
+    filler = "people wrote and wrote " * 20
+    texts = [f"Eva {w}. {filler}to e@mail.example.org {filler}ask eva½ or İpek" for w in ("red", "blue", "green", "grey")]
+    others = [f"red blue green grey people wrote and to ask or {i}" for i in range(40)]
+    rows = {r.doc_id: r.text for r in personal_data.masked(documents(spark, texts + others)).collect()}
+    assert rows[0] == f"[TERM] red. {filler}to [EMAIL] {filler}ask [TERM]½ or [TERM]"
+    assert all(rows[4 + i] == text for i, text in enumerate(others))
+    # Copies of one text say no more than the text itself.
+    rows = {r.doc_id: r.text for r in personal_data.masked(documents(spark, texts[:1] * 9 + others)).collect()}
+    assert rows[0] == texts[0].replace("e@mail.example.org", "[EMAIL]")
+
+
 def test_near_duplicates_match_all_pairs(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("text is not null")
     rows = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}

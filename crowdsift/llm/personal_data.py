@@ -6,6 +6,10 @@ reveals the address of who bears it. So the corpus is asked how strongly each wo
 its entities: the information that the word gives about the entity, as a share of all there is to know,
 1 + log2 P(entity | word) / -log2 P(entity). Words above the disclosure threshold are masked too,
 wherever they stand in a document that holds the entity.
+
+Most entities are in one or two documents, too few to tell. So the group that an entity belongs to (a
+mail domain, a network, a card issuer, a block of phone numbers) counts as an entity as well. The kind
+alone doesn't, as the mask names it anyway.
 """
 
 from __future__ import annotations
@@ -65,11 +69,19 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _keys(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
-    """What the entities of a text are counted by: kind and value, whatever the case or the marks in numbers."""
+    """What the entities of a text are counted by: each one's value, whatever the case or the marks in
+    numbers, and its group."""
     keys = set()
     for kind, start, end in spans:
         value = text[start:end].lower()
-        keys.add(f"{kind}:{''.join(DIGITS.findall(value)) if kind in ('card', 'phone') else value}")
+        if kind == "email":
+            group = value[value.index("@") :]
+        elif kind == "ip":
+            group = value[: value.rindex(".") + 1]
+        else:
+            value = "".join(DIGITS.findall(value))
+            group = value[:6] + "*" if kind == "card" else value[:-4] + "*"
+        keys |= {f"{kind}:{value}", f"{kind}:{group}"}
     return sorted(keys)
 
 

@@ -148,6 +148,18 @@ def test_revealing_words_are_masked_in_the_whole_text(spark):
     assert rows[0] == texts[0].replace("e@mail.example.org", "[EMAIL]")
 
 
+def test_words_that_reveal_rare_or_signed_entities_are_masked(spark):
+    # Addresses that occur once share a domain, and one signature stands below different texts.
+    rare = [f"{w} asks at Acme, {w}@acme.example.org" for w in ("red", "blue", "green", "grey")]
+    signed = [f"{w} asks at the shop\n-- \nZorro, z@mail.example.net, the shop" for w in ("red", "blue", "green", "grey")]
+    others = [f"red blue green grey asks at the shop {i}" for i in range(40)]
+    texts = rare + signed + others + [f"red asks at the shop number {w}" for w in "abcdefgh"]
+    rows = {r.doc_id: r.text for r in personal_data.masked(documents(spark, texts)).collect()}
+    assert rows[0] == "red asks at [TERM], [EMAIL]"
+    assert rows[4] == "red asks at the shop\n-- \n[TERM], [EMAIL], the shop"
+    assert all(rows[i] == texts[i] for i in range(8, len(texts)))
+
+
 def test_near_duplicates_match_all_pairs(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("text is not null")
     rows = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}

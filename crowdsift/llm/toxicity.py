@@ -89,49 +89,52 @@ def mine_voters(found: list[set[str]], labels: np.ndarray, most: int = 200, leas
     return chosen + [f"{word}$" for word in SEED_LEXICON if not any(p in chosen for p in _patterns(word))]
 
 
-def label_model(votes: np.ndarray, rounds: int = 25) -> np.ndarray:
+def label_model(votes: np.ndarray, rows: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Posterior probability of "toxic" for each row of ``votes``, by expectation maximisation.
 
     A vote is 1 (toxic), -1 (clean) or 0 (abstains). Each voter has an accuracy, the chance that
     it is right where it votes. Voters whose votes still move together once the class is known
-    share their weight, each by the sum of its correlations.
+    share their weight, each by the sum of its correlations. Each row counts as often as ``rows`` says.
     """
     accuracy, weight = np.full(votes.shape[1], 0.85), np.ones(votes.shape[1])
-    cast = np.abs(votes).sum(axis=0)
+    cast = rows @ np.abs(votes)
     for step in range(rounds):
         z = votes @ (weight * np.log(accuracy / (1 - accuracy)))
         posterior = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        right = (votes > 0).T @ posterior + (votes < 0).T @ (1 - posterior)
+        toxic, clean = rows * posterior, rows * (1 - posterior)
+        right = (votes > 0).T @ toxic + (votes < 0).T @ clean
         # Two imagined votes, nearly all right, keep rare voters from certainty; voters never lie.
         accuracy = np.clip((right + 1.7) / (cast + 2), 0.55, 0.99)
         if step == rounds // 2:
-            share = np.outer(posterior, votes.T @ posterior / max(posterior.sum(), 1e-9))
-            share += np.outer(1 - posterior, votes.T @ (1 - posterior) / max((1 - posterior).sum(), 1e-9))
+            share = np.outer(posterior, votes.T @ toxic / max(toxic.sum(), 1e-9))
+            share += np.outer(1 - posterior, votes.T @ clean / max(clean.sum(), 1e-9))
             rest = votes - share
-            spread = rest.std(axis=0) + 0.01
-            together = np.abs(rest.T @ rest / len(votes)) / np.outer(spread, spread)
+            mean = rows @ rest / rows.sum()
+            spread = np.sqrt(rows @ (rest - mean) ** 2 / rows.sum()) + 0.01
+            together = np.abs(rest.T @ (rest * rows[:, None]) / rows.sum()) / np.outer(spread, spread)
             weight = 1 / np.where(together > 0.5, together, 0).sum(axis=1).clip(1)
     return posterior
 
 
-def fit(samples: list[tuple[str, int]]) -> ToxicityModel:
+def fit(samples: list[tuple[str, int]], weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """Train on (text, label) pairs. The labels choose the voters and are one more voter themselves,
-    as they may be wrong too."""
+    as they may be wrong too. ``weights`` is how much a clean and a toxic sample count."""
     found = [_found(text) for text, _ in samples]
     labels = np.array([label for _, label in samples], dtype=float)
     voters = mine_voters(found, labels)
     if labels.sum() == 0:
         return ToxicityModel({pattern: 6.0 for pattern in voters}, -3.0)
+    rows = np.where(labels > 0, weights[1], weights[0])
     votes = np.array([[pattern in patterns for pattern in voters] for patterns in found], dtype=float)
     silent = -(votes.sum(axis=1) == 0).astype(float)
-    target = label_model(np.column_stack([votes, silent, 2 * labels - 1]))
+    target = label_model(np.column_stack([votes, silent, 2 * labels - 1]), rows)
     # Logistic regression on the posterior labels by Newton's method; the offset is hardly penalised.
     design, beta = np.column_stack([votes, np.ones(len(votes))]), np.zeros(len(voters) + 1)
     penalty = np.append(np.full(len(voters), 0.01), 1e-6)
     for _ in range(40):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        hessian = (design * (p * (1 - p) + 1e-4)[:, None]).T @ design + np.diag(penalty)
-        beta += np.linalg.solve(hessian, design.T @ (target - p) - penalty * beta)
+        hessian = (design * (rows * (p * (1 - p) + 1e-4))[:, None]).T @ design + np.diag(penalty)
+        beta += np.linalg.solve(hessian, design.T @ (rows * (target - p)) - penalty * beta)
     return ToxicityModel(dict(zip(voters, map(float, beta), strict=False)), float(beta[-1]))
 
 
@@ -171,5 +174,15 @@ def score(text: Column, model: ToxicityModel) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, keep: Column, rows_per_class: int = 3000) -> ToxicityModel:
-    """Fit on at most ``rows_per_class`` documents of each class whose label row passes ``keep``."""
-    return fit(labelled_sample(docs, labels, "toxic", keep, rows_per_class))
+    """Fit on at most ``rows_per_class`` documents of each class whose label row passes ``keep``.
+
+    The samples of a class weigh as much as its share of all those label rows, so that scores don't
+    depend on how many there are.
+    """
+    known = labels.where(keep & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    counts = {int(r["toxic"]): r["n"] for r in known.groupBy("toxic").agg(F.count_distinct("doc_id").alias("n")).collect()}
+    sizes = [counts.get(label, 0) for label in (0, 1)]
+    drawn = [min(n, rows_per_class) for n in sizes]
+    mean = sum(sizes) / max(sum(drawn), 1)
+    weights = tuple(n / d / mean if d else 1.0 for n, d in zip(sizes, drawn, strict=True))
+    return fit(labelled_sample(docs, labels, "toxic", keep, rows_per_class), weights)

@@ -241,7 +241,7 @@ def test_classifiers_learn_from_few_texts():
 def test_toxicity_does_not_depend_on_the_sample_size(spark):
     random.seed(7)
     words = ["tari", "mone", "luka", "sovi", "neri", "kata"]
-    text = lambda toxic: " ".join(random.choices(words, k=20) + ["grubnik"] * (random.random() < (0.8 if toxic else 0.01)))
+    text = lambda toxic: " ".join(random.choices(words, k=20) + ["grubnik"] * (random.random() < (0.7 if toxic else 0)))
     rows = [(i, text(i % 10 == 0), int(i % 10 == 0)) for i in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     whole, capped = (toxicity.train(docs.drop("toxic"), docs.drop("text"), F.lit(True), most) for most in (3000, 150))

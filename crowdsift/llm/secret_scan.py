@@ -26,11 +26,16 @@ ASSIGN_HINT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 LIMITS = {"hexadecimal": 3.0, "mixed": 3.75}
-#: Strings that only look random: lists of the alphabet or digits in order, and ids that are public.
-ALLOWED = (
-    r"(?i)abcdefghij|0123456789|qwertyuiop|example|"
-    r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^[A-Za-z_=/-]+$|^[0-9_=/-]+$"
-)
+#: What only looks random, by length: lists of the alphabet or digits in order, and ids that are public.
+#: It is cut out of a string, and what remains on either side is judged by itself.
+ALLOWED = {
+    36: r"(?i)(?<![0-9a-z])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z])",
+    10: r"(?i)abcdefghij|0123456789|qwertyuiop",
+    7: r"(?i)example",
+}
+#: Strings without letters, and words: letters in one case, or with a capital before two small ones or more,
+#: or short words as in "nameInPath".
+PLAIN = r"^[0-9_=/-]+$|^[_=/-]*+(?:(?:[A-Z]?[a-z]{2,}+|(?:A[st]|By|I[dfnst]|No|O[fnr]|To|Up)(?![a-z])|[A-Z]+(?![a-z])|[A-Za-z](?![A-Za-z]))[_=/-]*+)++$"
 _SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -105,14 +110,30 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def entropy_spans(text: Column, base: Column) -> Column:
-    """Random-looking strings that overlap no span of ``base`` and that the allow-list does not explain."""
+    """Random-looking strings outside the spans of ``base`` that the allow-list does not explain."""
+
+    def rest(m: Column) -> Column:
+        """The string with blanks in place of known forms and of what is allowed."""
+
+        def blank(string: Column, b: Column) -> Column:
+            start, end = F.greatest(b["start"], m["start"]), F.least(b["end"], m["end"])
+            return F.overlay(string, F.repeat(F.lit(" "), end - start), start - m["start"] + 1, end - start)
+
+        known = F.filter(base, lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
+        string = F.aggregate(known, m["found"], blank)
+        for length, pattern in ALLOWED.items():
+            string = F.regexp_replace(string, pattern, " " * length)
+        return string
 
     def secret(m: Column) -> Column:
         limit = F.when(m["found"].rlike("^[0-9a-fA-F]+$"), LIMITS["hexadecimal"]).otherwise(LIMITS["mixed"])
-        apart = ~F.exists(base, lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
-        return apart & ~m["found"].rlike(ALLOWED) & (highest_entropy(m["found"]) >= limit)
+        return ~m["found"].rlike(PLAIN) & (highest_entropy(m["found"]) >= limit)
+
+    def secrets(m: Column) -> Column:
+        found = F.filter(_matches(rest(m), CANDIDATE), secret)
+        return F.transform(found, lambda r: F.struct((m["start"] + r["start"]).alias("start"), (m["start"] + r["end"]).alias("end")))
 
-    return _spans(text, CANDIDATE, "entropy", F.filter(_matches(text, CANDIDATE), secret))
+    return _spans(text, CANDIDATE, "entropy", F.flatten(F.transform(_matches(text, CANDIDATE), secrets)))
 
 
 def listed(spans: Column) -> Column:

@@ -106,6 +106,14 @@ def test_entropy_finds_random_strings_only(spark):
     assert [len(r.extra) for r in found] == [1, 0, 0, 0, 0]
 
 
+def test_random_parts_of_longer_strings_are_found(spark):
+    # Made-up keys, alone and joined to what is known or allowed.
+    key, letters = "q7Zk2LmX9vRt4WbN8cYp3HsD", "qZkLmXvRtWbNcYpHsDjFgKwT"
+    texts = [f"/example/{key}", f"0a1b2c3d4e5f60718293_{key}", letters, "someHTTPServerNameInJavaByQuick/IN_A_PATH", "a_list_of_words_in_small_letters"]
+    rows = secret_scan.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[texts[r.doc_id][s.start : s.end].strip("/_") for s in r.extra] for r in rows] == [[key], [key], [letters], [], []]
+
+
 def test_encoding_equals_the_reference(monkeypatch):
     monkeypatch.setattr(encoding, "LONG_PIECE", 16)
     path = encoding.tokenizer_path()

@@ -9,8 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsift.llm import encoding, exact_search, graph_search, mixing, near_duplicates, personal_data, quality, repeated_passages, secret_scan, toxicity
-from crowdsift.llm.common import fold
+from crowdsift.llm import (
+    encoding,
+    exact_search,
+    fill_in_middle,
+    graph_search,
+    language,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    secret_scan,
+    toxicity,
+    whitening,
+)
+from crowdsift.llm.common import fold, stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -115,3 +129,52 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
         personal_data.listed(F.concat("base", "extra")).alias("spans"),
     )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, with a quarter of the documents, by id, held out from learning."""
+    docs, held_out = _table(spark, tables_dir, "documents"), F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    model = language.train(docs, ~held_out)
+    found = docs.select(
+        "doc_id", held_out.alias("held_out"), language.predict(spark, F.col("text"), model).alias("found")
+    )
+    return found.select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.probability").alias("score")
+    )
+
+
+def fill_in_middle_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged to fill in its middle: lines, form, sizes of the parts, and digests
+    of the output and of the text restored from it."""
+    found = fill_in_middle.transformed(_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on up to 4 whitened principal components, one row each, with the component's share
+    of the variance."""
+    rows = stored(whitening.steps(_table(spark, tables_dir, "embeddings")), "vector-steps")
+    model = whitening.fit(rows)
+    shares = F.array(*map(F.lit, model.explained.tolist())) if model and len(model.explained) else F.lit([]).cast("array<double>")
+    return whitening.whiten(rows, model).select(
+        "vec_id",
+        F.posexplode(F.arrays_zip("whitened", shares.alias("explained"))).alias("place", "of"),
+        "deviation",
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "of.whitened",
+        "of.explained",
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )

@@ -66,30 +66,40 @@ def volunteer_sessions(records: DataFrame, gap_minutes: float = 30) -> DataFrame
     )
 
 
-def _rows_by_subject(ok: DataFrame, kind: str) -> DataFrame:
-    """The annotation rows of one kind for each distinct subject of a record, with who gave them.
-    Records without a volunteer each count as one of their own."""
-    return ok.select(
+def by_subject(records: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row for each distinct subject of a record: workflow_id, subject_id, volunteer and ``columns``.
+
+    A record without a volunteer counts as one of its own. Records without subjects give nothing.
+    """
+    return records.select(
         "workflow_id",
         F.explode(F.array_distinct(X.split_subject_ids(F.col("subject_ids")))).alias("subject_id"),
         F.struct("user_id", F.when(F.col("user_id").isNull(), F.col("id")).alias("record")).alias("volunteer"),
-        "created_at",
-        "id",
-        F.filter("rows", lambda r: r["kind"] == kind).alias("rows"),
+        *columns,
     ).where("subject_id is not null")
 
 
+def _rows_by_subject(ok: DataFrame, kind: str) -> DataFrame:
+    """The annotation rows of one kind for each distinct subject of a record, with who gave them."""
+    return by_subject(ok, "created_at", "id", F.filter("rows", lambda r: r["kind"] == kind).alias("rows"))
+
+
+def counted_answers(ok: DataFrame) -> DataFrame:
+    """The single-choice answers that count: a volunteer's first one to each task about a subject
+    (workflow_id, subject_id, task, volunteer, value)."""
+    answers = _rows_by_subject(ok, P.SINGLE).select("*", F.explode("rows").alias("row"))
+    first = F.min(F.struct("created_at", "id", "row.annotation_index", "row.value"))["value"]
+    return answers.groupBy("workflow_id", "subject_id", F.col("row.task").alias("task"), "volunteer").agg(first.alias("value"))
+
+
 def subject_consensus(ok: DataFrame) -> DataFrame:
     """Per workflow, subject and task, the share of volunteers that chose each single-choice answer.
 
     Only a volunteer's first answer to a task about a subject counts. Records without a volunteer each
     count as one of their own.
     """
-    answers = _rows_by_subject(ok, P.SINGLE).select("*", F.explode("rows").alias("row"))
-    first = F.min(F.struct("created_at", "id", "row.annotation_index", "row.value"))["value"]
     of = ["workflow_id", "subject_id", "task"]
-    counted = answers.groupBy(*of[:2], F.col("row.task").alias("task"), "volunteer").agg(first.alias("value"))
-    votes = counted.groupBy(*of, "value").agg(F.count(F.lit(1)).alias("votes"))
+    votes = counted_answers(ok).groupBy(*of, "value").agg(F.count(F.lit(1)).alias("votes"))
     voters = F.sum("votes").over(Window.partitionBy(*of))
     return votes.withColumn("voters", voters).withColumn("share", F.col("votes") / F.col("voters"))
 

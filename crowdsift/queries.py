@@ -24,6 +24,7 @@ from crowdsift.operators import encode as ENC
 from crowdsift.operators import labels as L
 from crowdsift.operators import latest as LV
 from crowdsift.operators import normalize as N
+from crowdsift.operators import reliability as REL
 from crowdsift.plans import jobs as J
 from crowdsift.session import scratch_path
 from crowdsift.sources import avro as A
@@ -31,10 +32,12 @@ from crowdsift.sources import csv as C
 from crowdsift.sources import tables as TB
 from crowdsift.streaming import jobs as SJ
 from crowdsift.streaming import parse as SP
+from crowdsift.streaming import retirement as SR
 from crowdsift.streaming import source as SS
 
 CLASSIFICATION_TOPIC = "classifications"
 MESSAGES_FILE = "classification_messages.parquet"
+CAMPAIGN_FILE = "campaign_classifications.parquet"
 
 
 def busiest_project(records: DataFrame) -> int | None:
@@ -268,6 +271,25 @@ def survey_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CR.survey_consensus(N.accepted(parsed, N.QUARANTINE))
 
 
+def volunteer_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How reliable each campaign volunteer is. The likely true answers are delivered as a second Parquet
+    folder beside the returned one."""
+    parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
+    estimate = REL.estimate(CR.counted_answers(N.accepted(parsed, N.QUARANTINE)))
+    root = scratch_path(spark, "volunteer-reliability")
+    estimate.answers.write.parquet(f"{root}/answers")
+    estimate.volunteers.write.parquet(f"{root}/volunteers")
+    return spark.read.schema(estimate.volunteers.schema).parquet(f"{root}/volunteers")
+
+
+def stream_subject_retirement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign subjects that at least 15 volunteers have seen, and since when, from a drained stream of records."""
+    out = scratch_path(spark, "sightings")
+    records = SS.file_records(spark, tables_dir, file_pattern=CAMPAIGN_FILE)
+    _drain(SR.track_sightings(records, out, out + "-checkpoint", SJ.DRAIN))
+    return SR.retired_subjects(spark, out)
+
+
 # --- message stream ------------------------------------------------------------------------
 
 

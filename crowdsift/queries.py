@@ -20,6 +20,7 @@ from crowdsift.functions import text as X
 from crowdsift.operators import answers as ANS
 from crowdsift.operators import crowd as CR
 from crowdsift.operators import dimensions as D
+from crowdsift.operators import drawings as DR
 from crowdsift.operators import encode as ENC
 from crowdsift.operators import labels as L
 from crowdsift.operators import latest as LV
@@ -271,6 +272,12 @@ def survey_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CR.survey_consensus(N.accepted(parsed, N.QUARANTINE))
 
 
+def drawing_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features that at least 3 campaign volunteers marked on a subject, with their mean points."""
+    parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
+    return DR.consensus(DR.marks(N.accepted(parsed, N.QUARANTINE)))
+
+
 def volunteer_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How reliable each campaign volunteer is. The likely true answers are delivered as a second Parquet
     folder beside the returned one."""

@@ -30,9 +30,13 @@ def normalize_to_parquet(
     """Deliver the three tables (and, with quarantine, the rejected records) as Parquet folders.
 
     One reading and one parse of the source serve every output (the parsed frame is persisted
-    while the tables are written as concurrent jobs), so the tables' ids always agree.
+    while the tables are written as concurrent jobs), so the tables' ids always agree. They are
+    written beside ``root`` and renamed when all are complete, so a failed load leaves nothing behind
+    and can be run again. An existing ``root`` is refused.
     """
     spark = records.sparkSession
+    if files.exists(spark, root):
+        raise FileExistsError(f"{root} already exists")
     nz = N.normalize(records, project_id, on_error, persist=True)
     outputs = {
         A.CLASSIFICATIONS: nz.classifications,
@@ -41,16 +45,18 @@ def normalize_to_parquet(
     }
     if on_error == N.QUARANTINE:
         outputs[A.QUARANTINE] = nz.rejected
-    paths = {table: f"{root.rstrip('/')}/{table}" for table in outputs}
+    staging = files.staging_path(root)
     try:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            futures = [pool.submit(df.write.mode("errorifexists").parquet, paths[t]) for t, df in outputs.items()]
+            futures = [pool.submit(df.write.parquet, A.table_path(staging, t)) for t, df in outputs.items()]
             errors = [f.exception() for f in futures if f.exception() is not None]
         if errors:
             raise errors[0]
+        files.move_folder(spark, staging, root)
     finally:
         nz.parsed.unpersist()
-    return paths
+        files.remove_own_folder(spark, staging)
+    return {table: A.table_path(root, table) for table in outputs}
 
 
 def warehouse_from_database(

@@ -30,11 +30,13 @@ FRAME_BYTES = 6
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Trained dictionaries and the logistic weights of the measures, with the offset last."""
+    """Trained dictionaries, the logistic weights of the measures with the offset last, and the score of
+    texts that have nothing to compress."""
 
     good: bytes
     bad: bytes
     weights: tuple[float, ...] = ()
+    empty: float = 0.5
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -86,6 +88,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int =
     return (*map(float, slopes), float(beta[-1] - slopes @ mean))
 
 
+def _empty_score(samples: list[tuple[str, int]]) -> float:
+    """What the labels of empty texts say about them, both classes weighing the same; 0.5 if there are none."""
+    labels = [label for _, label in samples]
+    good, bad = ([text for text, label in samples if label == value].count("") / labels.count(value) for value in (1, 0))
+    doubt = 1 / len(samples)
+    return (good + doubt) / (good + bad + 2 * doubt)
+
+
 def fit(samples: list[tuple[str, int]], dictionary_bytes: int = 112_640) -> QualityModel | None:
     """Train on (text, label) pairs, two thirds for the dictionaries and one third for the curve.
     None when a class has fewer than two texts to learn from."""
@@ -106,14 +116,14 @@ def fit(samples: list[tuple[str, int]], dictionary_bytes: int = 112_640) -> Qual
     dictionaries = _dictionary(train[1], dictionary_bytes), _dictionary(train[0], dictionary_bytes)
     good, bad = map(_compressor, dictionaries)
     x = np.array([_measures(text, good, bad) for text, _ in rest])
-    return QualityModel(*dictionaries, _logistic(x, np.array([label for _, label in rest])))
+    return QualityModel(*dictionaries, _logistic(x, np.array([label for _, label in rest])), _empty_score(samples))
 
 
 def score(text: Column, model: QualityModel | None) -> Column:
-    """Probability that a text is of good quality. Null and empty texts score 0: there is nothing to
-    learn from them. Without a model every other text scores 0.5."""
+    """Probability that a text is of good quality. Null and empty texts all get the score that labelled
+    ones suggest. Without a model every text scores 0.5."""
     if model is None:
-        return F.when(F.length(text) > 0, 0.5).otherwise(0.0)
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
     def compressed_quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -122,7 +132,7 @@ def score(text: Column, model: QualityModel | None) -> Column:
 
         def probability(text: str | None) -> float:
             if not text:
-                return 0.0
+                return model.empty
             z = sum(a * b for a, b in zip(slopes, _measures(text, good, bad), strict=True)) + offset
             return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
@@ -133,5 +143,7 @@ def score(text: Column, model: QualityModel | None) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, keep: Column, rows_per_class: int = 1500) -> QualityModel | None:
-    """Fit on at most ``rows_per_class`` documents of each class whose label row passes ``keep``."""
+    """Fit on at most ``rows_per_class`` documents of each class whose label row passes ``keep``. A null
+    text counts as an empty one."""
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return fit(labelled_sample(docs, labels, "quality", keep, rows_per_class))

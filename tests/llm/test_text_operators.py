@@ -14,7 +14,17 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Reference
 
-from crowdsift.llm import encoding, mixing, near_duplicates, personal_data, quality, repeated_passages, secret_scan, toxicity
+from crowdsift.llm import (
+    encoding,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    queries,
+    repeated_passages,
+    secret_scan,
+    toxicity,
+)
 from crowdsift.llm.shingles import jaccard, shingle_sets
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, spans string, row long, size long"
@@ -168,6 +178,32 @@ def test_words_that_reveal_rare_or_signed_entities_are_masked(spark):
     assert all(rows[i] == texts[i] for i in range(8, len(texts)))
 
 
+def test_empty_texts_get_the_quality_that_their_labels_say(spark):
+    random.seed(6)
+    texts = [None, "", None, None, *(" ".join(random.choices(("calm", "sea", "of", "green"), k=60)) for _ in range(40))]
+    texts += [" ".join(random.choices(("buy", "now!!", "$$$", "cheap"), k=60)) for _ in range(40)]
+    docs = documents(spark, texts)
+
+    def scores(good, bad):
+        labels = [(i, int(i in good or 4 <= i < 44)) for i in [*good, *bad, *range(4, 84)]]
+        model = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"), F.lit(True))
+        rows = docs.select("doc_id", quality.score(F.col("text"), model).alias("score")).collect()
+        found = {r.doc_id: r.score for r in rows}
+        assert len({found[i] for i in range(4)}) == 1 and found[4] > 0.5 > found[83]
+        return found[0]
+
+    assert scores((0, 1, 2), ()) > 0.8 > 0.2 > scores((), (0, 1, 2))
+    assert scores((), ()) == scores((0,), (1,)) == 0.5
+    assert quality.train(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"), F.lit(True)) is None
+
+
+@pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
+def test_held_out_labels_are_found(spark, mid_dir, query, label):
+    labels = spark.read.parquet(f"{mid_dir}/labels.parquet").select("doc_id", label)
+    rows = query(spark, mid_dir).where("held_out").join(labels, "doc_id").where(f"{label} is not null").collect()
+    assert len(rows) > 50 and sum(r.predicted == r[label] for r in rows) >= 0.93 * len(rows)
+
+
 def test_near_duplicates_match_all_pairs(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("text is not null")
     rows = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
@@ -176,6 +212,10 @@ def test_near_duplicates_match_all_pairs(spark, mid_dir):
     random.seed(2)
     for i in range(150):
         rows[10**6 + i] = " ".join(random.choice("xyz") if random.random() < 0.03 else w for w in words)
+    # Copies of one text from nearly the same to quite different: many are like it, but not like each other.
+    for i in range(400):
+        rate = i / 4000
+        rows[2 * 10**6 + i] = " ".join(f"n{random.random()}" if random.random() < rate else f"v{w}" for w in words)
     ids, texts = list(rows), list(rows.values())
     parent = {i: i for i in ids}
 

@@ -9,8 +9,10 @@ number of darts for each document, not of its shingles times the coordinates.
 Coordinates are joined in bands. In each band's bucket one random document is compared with the rest,
 text by text, and what is alike becomes one group, so a bucket full of copies costs a line, not a
 square. Documents that share a bucket but are still in different groups are mostly somewhat alike,
-below the threshold. They get a second, longer signature whose bands tell such pairs from near
-duplicates far better, and all that share one of those are compared with each other.
+below the threshold. Of these, the ones outside a bucket's largest group meet its most typical member,
+whose shingles are the most frequent. What is left is settled exactly: with a text's shingles ordered from
+rare to frequent, two texts can only be near duplicates if they share one so early that enough may follow.
+A text with too much of its own has no such partner, however many texts are somewhat like it.
 """
 
 from __future__ import annotations
@@ -24,18 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdsift.llm.common import stored
-from crowdsift.llm.components import components
 from crowdsift.llm.shingles import jaccard, mixed, shingle_sets, slices
+from crowdsift.operators.components import components
 
 BANDS = 32
 BAND_SIZE = 5
-#: The longer signature. Half of all pairs at a similarity of 0.5 share a band of the first one, 4 in 100 one of these.
-FINE_BANDS = 178
-FINE_BAND_SIZE = 12
 #: Pairs that one copy of a much compared document's text serves.
 PAIRS_PER_COPY = 256
-#: Texts of a bucket's largest group that the texts outside it are compared with, before all others are.
-LOTS = 6
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
@@ -125,6 +122,38 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b").union(pairs.select("b", "a"))
 
 
+def _ranked(texts: DataFrame) -> DataFrame:
+    """The shingles of each text that other ones have too: id, size (of the text's whole set), shingle, n
+    (texts that have it) and place, counted from the text's rarest shingle on."""
+
+    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for part in slices(frame["text"].tolist()):
+                elements, begin = shingle_sets(frame["text"].iloc[part].tolist())
+                size = np.diff(begin)
+                ids = np.repeat(frame["id"].iloc[part].to_numpy(), size)
+                yield pd.DataFrame({"id": ids, "size": np.repeat(size, size), "shingle": elements.astype(np.int64)})
+
+    shingles = stored(texts.select("id", "text").mapInPandas(listed, "id long, size long, shingle long"), "shingles")
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    of_text = Window.partitionBy("id")
+    alone = F.col("size") - F.count(F.lit(1)).over(of_text)
+    place = alone + F.row_number().over(of_text.orderBy("n", "shingle"))
+    return stored(shingles.join(shared, "shingle").withColumn("place", place), "ranked-shingles")
+
+
+def _candidates(few: DataFrame, rest: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts from different components that can reach a similarity of ``least``, among
+    ranked shingles of texts with their ``component``."""
+    # The first shingle that two such texts share stands where enough others can still follow in both.
+    early = F.col("place") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
+    a, b = few.where(early).alias("x"), rest.where(early).alias("y")
+    follow = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    enough = (F.col("x.size") + F.col("y.size")) * (least / (1 + least)) - 1e-9
+    can = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & (1 + follow >= enough)
+    return a.join(b, can).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _open_buckets(cells: DataFrame, found: DataFrame, name: str) -> DataFrame:
     """The buckets (bucket, id) that hold texts of several components, with each text's component and
     the bucket's largest one."""
@@ -166,25 +195,23 @@ def groups(docs: DataFrame, least: float = 0.8, bands: int = BANDS, band_size: i
     links = stored(_alike(tested, texts, least), "links")
     found = components(links)
 
-    # Most texts that the first one of a bucket did not catch are like some others there: try a few.
+    # Most texts that the first one of a bucket did not catch are like the most typical one there.
     split = _open_buckets(cells, found, "half-open-buckets")
+    unsettled = texts.join(split.select("id").distinct(), "id", "left_semi")
+    ranked = _ranked(unsettled)
+    typical = split.join(ranked.groupBy("id").agg((F.sum(F.ln("n")) / F.first("size")).alias("frequent")), "id")
+    typical = typical.where("component = largest").groupBy("bucket").agg(F.max(F.struct("frequent", "id"))["id"].alias("b"))
     few = split.where("component != largest").select("bucket", F.col("id").alias("a"))
-    lots = (F.min(F.struct(F.xxhash64(F.lit(i), "id", "bucket").alias("lot"), F.col("id").alias("pivot")))["pivot"] for i in range(LOTS))
-    pivots = split.where("component = largest").groupBy("bucket").agg(F.array_distinct(F.array(*lots)).alias("pivots"))
-    tried = few.join(pivots, "bucket").select("a", F.explode("pivots").alias("b")).distinct()
-    tried = stored(tried.join(_both_ways(tested), ["a", "b"], "left_anti"), "more-pairs")
+    tried = few.join(typical, "bucket").select("a", "b").distinct().join(_both_ways(tested), ["a", "b"], "left_anti")
+    tried = stored(tried, "more-pairs")
     tested, links = tested.unionByName(tried), links.unionByName(stored(_alike(tried, texts, least), "more-links"))
     found = components(links)
 
-    # Texts in buckets that still hold several groups are dealt to finer buckets. There, whoever is
-    # outside the largest group meets all the others that are not in its own.
-    unsettled = _open_buckets(cells, found, "open-buckets").select("id").distinct()
-    fine = _banded(texts.join(unsettled, "id", "left_semi"), FINE_BANDS, FINE_BAND_SIZE)
-    fine = stored(fine.select("id", F.explode("bands").alias("bucket")), "fine-buckets")
-    split = _open_buckets(fine, found, "open-fine-buckets")
-    few = split.where("component != largest").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    rest = split.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"), "largest")
-    open_pairs = few.join(rest, "bucket").where("of_a != of_b and (of_b = largest or a < b)").select("a", "b").distinct()
+    # Whoever is still outside the largest group of a bucket meets all that it can be like.
+    split = _open_buckets(cells, found, "open-buckets")
+    placed = ranked.join(split.select("id", "component").distinct(), "id")
+    outside = placed.join(split.where("component != largest").select("id").distinct(), "id", "left_semi")
+    open_pairs = _candidates(outside, placed, least).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     open_pairs = stored(open_pairs.join(_both_ways(tested), ["a", "b"], "left_anti"), "open-pairs")
     late = stored(_alike(open_pairs, texts, least), "late-links")
     if not late.isEmpty():

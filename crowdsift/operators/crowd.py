@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from crowdsift.functions import payloads as P
 from crowdsift.functions import text as X
+from crowdsift.functions import times as TM
+
+_MINUTE = 60_000_000
+_HOUR = 60 * _MINUTE
 
 
 def project_activity(parsed: DataFrame) -> DataFrame:
@@ -66,6 +70,40 @@ def volunteer_sessions(records: DataFrame, gap_minutes: float = 30) -> DataFrame
     )
 
 
+def volunteers_at_once(sessions: DataFrame) -> DataFrame:
+    """For every hour with anyone at work: the greatest number of volunteers present at one moment, the
+    first such moment, and how many were there at all. Sessions hold both their start and their end.
+
+    A sweep over arrivals and departures, hour by hour. Within an hour each minute is swept by itself, on
+    top of the sum of the minutes before it, so a busy hour is split over tasks.
+    """
+    micros = [F.timestamp_diff("MICROSECOND", TM.epoch(), F.col(f"session_{side}")).alias(side) for side in ("start", "end")]
+    down = lambda time, unit: time - F.pmod(time, F.lit(unit))
+    hours = F.sequence(down(F.col("start"), _HOUR), down(F.col("end"), _HOUR), F.lit(_HOUR))
+    present = sessions.select("user_id", *micros).withColumn("hour", F.explode(hours))
+    came = present.select("hour", F.greatest("start", "hour").alias("at"), F.lit(1).alias("came"), F.lit(0).alias("went"))
+    went = present.where(F.col("end") < F.col("hour") + _HOUR).select(
+        "hour", F.col("end").alias("at"), F.lit(0).alias("came"), F.lit(1).alias("went")
+    )
+    moments = came.unionByName(went).groupBy("hour", down(F.col("at"), _MINUTE).alias("minute"), "at").agg(
+        F.sum("came").alias("came"), F.sum("went").alias("went")
+    )
+    change = F.col("came") - F.col("went")
+    earlier = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("hour", "minute").agg(F.sum(change).alias("change")).select(
+        "hour", "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")
+    )
+    # Whoever leaves at a moment is still there at that moment.
+    so_far = F.sum(change).over(Window.partitionBy("hour", "minute").orderBy("at")) + F.col("went")
+    counted = moments.withColumn("so_far", so_far).join(minutes, ["hour", "minute"])
+    best = counted.groupBy("hour").agg(F.min(F.struct((-F.col("before") - F.col("so_far")).alias("less"), "at")).alias("best"))
+    people = present.groupBy("hour").agg(F.count_distinct("user_id").alias("volunteers"))
+    as_time = lambda time: F.timestamp_add("MICROSECOND", time, TM.epoch())
+    return best.join(people, "hour").select(
+        as_time(F.col("hour")).alias("hour"), (-F.col("best.less")).alias("peak"), as_time(F.col("best.at")).alias("peak_at"), "volunteers"
+    )
+
+
 def by_subject(records: DataFrame, *columns: str | Column) -> DataFrame:
     """One row for each distinct subject of a record: workflow_id, subject_id, volunteer and ``columns``.
 

@@ -70,11 +70,12 @@ def _order() -> Column:
     return F.struct(F.col("updated_at"), *[F.col(c) for c in ORDER_FIELDS])
 
 
-def merge(candidates: DataFrame) -> DataFrame:
-    """One stored row per id: the winning candidate, tie-break fields kept."""
-    payload = [c for c in STORED.fieldNames() if c != "id"]
+def merge(candidates: DataFrame, *keys: str) -> DataFrame:
+    """One stored row per id (or per values of ``keys``): the winning candidate, tie-break fields kept."""
+    keys = keys or ("id",)
+    payload = [c for c in STORED.fieldNames() if c not in keys]
     winner = F.max_by(F.struct(*[F.col(c) for c in payload]), _order()).alias("w")
-    return candidates.groupBy("id").agg(winner).select("id", *[F.col("w")[c].alias(c) for c in payload])
+    return candidates.groupBy(*keys).agg(winner).select(*keys, *[F.col("w")[c].alias(c) for c in payload])
 
 
 def public(stored: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def latest_versions(*candidate_sets: DataFrame) -> DataFrame:
 _VERSION = re.compile(r"version=(\d+)$")
 
 
-def _versions(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
+def versions(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
     """(all version numbers present, versions whose write committed), both ascending."""
     if not files.exists(spark, root):
         return [], []
@@ -112,7 +113,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
     A version left behind by a failed write has no ``_SUCCESS`` marker and is never read.
     """
-    _, committed = _versions(spark, root)
+    _, committed = versions(spark, root)
     if not committed:
         return spark.createDataFrame([], STORED)
     return spark.read.schema(STORED).parquet(f"{root.rstrip('/')}/version={committed[-1]}")
@@ -124,7 +125,7 @@ def upsert(spark: SparkSession, root: str, candidates: DataFrame) -> int:
     The new version is numbered past every folder present, so a retry after a failed write
     never collides with (or builds on) the incomplete one.
     """
-    present, _ = _versions(spark, root)
+    present, _ = versions(spark, root)
     nxt = (present[-1] + 1) if present else 0
     merged = merge(read_current(spark, root).unionByName(candidates))
     merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/version={nxt}")

@@ -22,10 +22,12 @@ from crowdsift.operators import crowd as CR
 from crowdsift.operators import dimensions as D
 from crowdsift.operators import drawings as DR
 from crowdsift.operators import encode as ENC
+from crowdsift.operators import history as H
 from crowdsift.operators import labels as L
 from crowdsift.operators import latest as LV
 from crowdsift.operators import normalize as N
 from crowdsift.operators import reliability as REL
+from crowdsift.operators import volunteer_summaries as VS
 from crowdsift.plans import jobs as J
 from crowdsift.session import scratch_path
 from crowdsift.sources import avro as A
@@ -260,6 +262,18 @@ def volunteer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CR.volunteer_sessions(TB.campaign_records(spark, tables_dir))
 
 
+def volunteers_at_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hour, how many campaign volunteers were at work at the same moment at most, and in all."""
+    return CR.volunteers_at_once(volunteer_sessions(spark, tables_dir))
+
+
+def volunteers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different volunteers of each project in every span of whole months, estimated from daily summaries."""
+    root = scratch_path(spark, "daily-volunteers")
+    VS.add(TB.records(spark, tables_dir), root)
+    return VS.by_months(VS.daily(spark, root))
+
+
 def subject_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of campaign volunteers that chose each single-choice answer, per subject and task."""
     parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
@@ -364,15 +378,30 @@ def stream_labelled_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SJ.read_stream_export(spark, out)
 
 
-def classification_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Database rows and decoded stream messages upserted into an id-keyed table; the current
-    row per id. (Upserting them in steps gives the same table.)"""
-    root = scratch_path(spark, "latest")
+def _version_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Classifications from the database and from stream messages, as candidates for the current version."""
     db = LV.database_candidates(N.classifications_table(_accepted(spark, tables_dir)))
     msgs = SP.accepted_messages(
         SP.parse_messages(TB.messages(spark, tables_dir).where(F.col("topic") == CLASSIFICATION_TOPIC)),
         N.QUARANTINE,
     )
-    stream = LV.stream_candidates(msgs.select(*SP.classification_columns(), "msg_time", "kafka_partition", "kafka_offset"))
+    position = ["msg_time", "kafka_partition", "kafka_offset"]
+    return db, LV.stream_candidates(msgs.select(*SP.classification_columns(), *position))
+
+
+def classification_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database rows and decoded stream messages upserted into an id-keyed table; the current
+    row per id. (Upserting them in steps gives the same table.)"""
+    root = scratch_path(spark, "latest")
+    db, stream = _version_candidates(spark, tables_dir)
     LV.upsert(spark, root, db.unionByName(stream))
     return LV.public(LV.read_current(spark, root))
+
+
+def classification_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every classification and until when it was current: database rows first, then the
+    messages, added to a stored history."""
+    root = scratch_path(spark, "history")
+    for candidates in _version_candidates(spark, tables_dir):
+        H.add(spark, root, candidates)
+    return H.history(spark, root)

@@ -122,12 +122,18 @@ def _rows_by_subject(ok: DataFrame, kind: str) -> DataFrame:
     return by_subject(ok, "created_at", "id", F.filter("rows", lambda r: r["kind"] == kind).alias("rows"))
 
 
+def single_answers(ok: DataFrame) -> DataFrame:
+    """Every single-choice answer for each distinct subject of its record: workflow_id, subject_id, task,
+    volunteer, created_at, id, annotation_index and value."""
+    rows = _rows_by_subject(ok, P.SINGLE).select("*", F.explode("rows").alias("row")).drop("rows")
+    return rows.select("*", "row.task", "row.annotation_index", "row.value").drop("row")
+
+
 def counted_answers(ok: DataFrame) -> DataFrame:
     """The single-choice answers that count: a volunteer's first one to each task about a subject
     (workflow_id, subject_id, task, volunteer, value)."""
-    answers = _rows_by_subject(ok, P.SINGLE).select("*", F.explode("rows").alias("row"))
-    first = F.min(F.struct("created_at", "id", "row.annotation_index", "row.value"))["value"]
-    return answers.groupBy("workflow_id", "subject_id", F.col("row.task").alias("task"), "volunteer").agg(first.alias("value"))
+    first = F.min(F.struct("created_at", "id", "annotation_index", "value"))["value"]
+    return single_answers(ok).groupBy("workflow_id", "subject_id", "task", "volunteer").agg(first.alias("value"))
 
 
 def subject_consensus(ok: DataFrame) -> DataFrame:

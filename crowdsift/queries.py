@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crowdsift import schemas as S
 from crowdsift.functions import text as X
+from crowdsift.operators import agreement as AG
 from crowdsift.operators import answers as ANS
 from crowdsift.operators import crowd as CR
 from crowdsift.operators import dimensions as D
@@ -303,6 +304,23 @@ def volunteer_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(estimate.volunteers.schema).parquet(f"{root}/volunteers")
 
 
+def task_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far campaign volunteers agree on each single-choice task beyond chance (Krippendorff's alpha)."""
+    parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
+    return AG.task_agreement(CR.counted_answers(N.accepted(parsed, N.QUARANTINE)))
+
+
+def known_answer_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each campaign volunteer gives the answer that experts know. Which answers get confused is
+    delivered as a second Parquet folder beside the returned one."""
+    parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
+    found = AG.known_answer_accuracy(N.accepted(parsed, N.QUARANTINE))
+    root = scratch_path(spark, "known-answers")
+    found.given.write.parquet(f"{root}/given")
+    found.volunteers.write.parquet(f"{root}/volunteers")
+    return spark.read.schema(found.volunteers.schema).parquet(f"{root}/volunteers")
+
+
 def stream_subject_retirement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign subjects that at least 15 volunteers have seen, and since when, from a drained stream of records."""
     out = scratch_path(spark, "sightings")

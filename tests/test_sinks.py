@@ -167,6 +167,19 @@ def test_normalize_delivers_all_tables_from_one_parse(spark, small, tmp_folder):
         assert _multiset(got) == _multiset(expected), table
 
 
+def test_failed_normalisation_can_be_repeated(spark, small, tmp_folder, monkeypatch):
+    records, _, _ = small
+    root = os.path.join(tmp_folder, "again")
+    with monkeypatch.context() as patched:
+        patched.setattr(J.files, "move_folder", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            J.normalize_to_parquet(records, root, None, N.QUARANTINE)
+    assert os.listdir(tmp_folder) == []
+    assert len(J.normalize_to_parquet(records, root, None, N.QUARANTINE)) == 4
+    with pytest.raises(FileExistsError):
+        J.normalize_to_parquet(records, root, None, N.QUARANTINE)
+
+
 def test_large_projects_can_be_split_into_several_files(spark, small, tmp_folder):
     records, strings, _ = small
     folder = os.path.join(tmp_folder, "split")

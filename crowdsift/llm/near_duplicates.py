@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,8 @@ BANDS = 32
 BAND_SIZE = 5
 #: Pairs that one copy of a much compared document's text serves.
 PAIRS_PER_COPY = 256
+#: Rows of an Arrow batch whose texts are looked at together.
+PART_ROWS = 256
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
@@ -83,6 +86,13 @@ def band_keys(texts: list[str], bands: int, band_size: int) -> list[np.ndarray]:
     return [k if n else none for k, n in zip(key.view(np.int64), np.diff(begin), strict=True)]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """Arrow batches a few rows at a time, so that few of their texts are Python strings at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(at, PART_ROWS).to_pandas()
+
+
 def _banded(docs: DataFrame, bands: int, band_size: int) -> DataFrame:
     """``docs`` with the column ``text`` replaced by ``bands``, the hashes of its signature's bands."""
     kept = [c for c in docs.columns if c != "text"]
@@ -108,14 +118,14 @@ def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     shared = pairs.join(copies, "b").withColumn("copy", F.pmod(F.xxhash64("a"), F.col("copies")).cast("int"))
     met = shared.join(texts.withColumnRenamed("id", "a").withColumnRenamed("text", "text_a"), "a").join(copied, ["b", "copy"])
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in _parts(batches):
             for part in slices(frame["text_a"].tolist()):
                 rows = frame.iloc[part]
                 alike = jaccard(rows["text_a"].tolist(), rows["text_b"].tolist()) >= least
-                yield rows.loc[alike, ["a", "b"]]
+                yield pa.RecordBatch.from_pandas(rows.loc[alike, ["a", "b"]], preserve_index=False)
 
-    return met.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
+    return met.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

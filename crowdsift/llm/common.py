@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.session import scratch_path
@@ -20,6 +23,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand rows to Python in batches of at most ``rows`` inside the block, then restore the session's setting.
+
+    Spark's default of 10,000 suits numbers. With whole texts, a batch takes its size several times over, in
+    the JVM and in Python, for every task of an executor.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def fold(key: Column, folds: int) -> Column:
     """A row's fold from 0 to ``folds`` - 1: the CRC-32 of its key as text. Null keys are in no fold."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crowdsift.llm.common import stored
+from crowdsift.llm.common import small_batches, stored
 from crowdsift.llm.shingles import jaccard, mixed, shingle_sets, slices
 from crowdsift.operators.components import components
 
@@ -176,6 +176,12 @@ def groups(docs: DataFrame, least: float = 0.8, bands: int = BANDS, band_size: i
     only like exact copies. Rows without an id are left out; equal rows appear once each. With the
     default bands a pair at a similarity of 0.8 is missed with a chance of 6 in a million.
     """
+    # All that Python does here is done when this returns: what is left joins stored keys.
+    with small_batches(docs.sparkSession):
+        return _groups(docs, least, bands, band_size)
+
+
+def _groups(docs: DataFrame, least: float, bands: int, band_size: int) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.where("doc_id is not null").select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("text_key"))
     signed = stored(_banded(keyed, bands, band_size), "signatures")

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdsift import schemas as S
 from crowdsift.operators import export as E
 from crowdsift.operators import normalize as N
+from crowdsift.operators import privacy as PR
+from crowdsift.operators import results as R
 from crowdsift.sources import avro as A
 from crowdsift.sources import csv as C
 from crowdsift.sources import files
@@ -84,20 +88,44 @@ def warehouse_from_database(
     }
     if on_error == N.QUARANTINE:
         outputs[A.QUARANTINE] = nz.rejected
+    try:
+        return _write_warehouse(spark, outputs, root, namespace)
+    finally:
+        nz.parsed.unpersist()
+
+
+def _write_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str, namespace: str) -> dict[str, str]:
+    """Write tables beside ``root`` and rename them when all are complete."""
     staging = files.staging_path(root)
     try:
         A.write_tables(
             spark,
             {
                 A.table_path(staging, table): (df, {"record_name": A.RECORD_NAMES[table], "namespace": namespace})
-                for table, df in outputs.items()
+                for table, df in tables.items()
             },
         )
         files.move_folder(spark, staging, root)
     finally:
-        nz.parsed.unpersist()
         files.remove_own_folder(spark, staging)
-    return {table: A.table_path(root, table) for table in outputs}
+    return {table: A.table_path(root, table) for table in tables}
+
+
+def forget_volunteers(
+    spark: SparkSession, root: str, new_root: str, users: DataFrame, namespace: str = A.DEFAULT_NAMESPACE
+) -> dict[str, str]:
+    """Write the warehouse at ``root`` to ``new_root`` without the personal data of ``users`` (user_id).
+
+    All answers stay. Going through the result again with the same users changes nothing. An existing
+    ``new_root`` is refused; the old root is left as it is, for its owner to delete.
+    """
+    if files.exists(spark, new_root):
+        raise FileExistsError(f"warehouse root {new_root} already exists")
+    tables = A.read_warehouse(spark, root)
+    quarantine = A.table_path(root, A.QUARANTINE)
+    if files.exists(spark, quarantine):
+        tables[A.QUARANTINE] = A.read_table(spark, quarantine, S.QUARANTINE)
+    return _write_warehouse(spark, PR.without_volunteers(tables, users), new_root, namespace)
 
 
 def export_rows(
@@ -158,3 +186,16 @@ def export_all_projects(
     :func:`crowdsift.sources.csv.write_csv_per_project`).
     """
     return C.write_csv_per_project(export_rows(records, strings, None, on_error), folder, rows_per_file=rows_per_file)
+
+
+def publish_subject_results(records: DataFrame, strings: DataFrame, folder: str) -> list[str]:
+    """What volunteers agreed on about every subject, one CSV file per workflow, named by its id.
+
+    Records are parsed once for all kinds of answers; rejected ones don't count.
+    """
+    ok = N.accepted(N.parse_records(records), N.QUARANTINE)
+    ok = ok.select("id", "workflow_id", "user_id", "created_at", "subject_ids", "rows").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return C.write_csv_per_project(R.subject_results(ok, strings), folder, "workflow_id")
+    finally:
+        ok.unpersist()

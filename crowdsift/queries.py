@@ -27,7 +27,11 @@ from crowdsift.operators import history as H
 from crowdsift.operators import labels as L
 from crowdsift.operators import latest as LV
 from crowdsift.operators import normalize as N
+from crowdsift.operators import payload_fields as PF
+from crowdsift.operators import privacy as PR
+from crowdsift.operators import reconcile as RC
 from crowdsift.operators import reliability as REL
+from crowdsift.operators import results as R
 from crowdsift.operators import volunteer_summaries as VS
 from crowdsift.plans import jobs as J
 from crowdsift.session import scratch_path
@@ -126,6 +130,11 @@ def answered_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _accepted(spark, tables_dir).select("id", N.answered_tasks(F.col("rows")).alias("answered_tasks"))
 
 
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field in the metadata and annotations JSON of all records, with types, counts and when it was seen."""
+    return PF.payload_fields(TB.records(spark, tables_dir))
+
+
 # --- answers -------------------------------------------------------------------------------
 
 
@@ -224,6 +233,15 @@ def warehouse_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.read_warehouse(spark, root, busiest_project(TB.records(spark, tables_dir)))[A.CLASSIFICATIONS]
 
 
+def forget_volunteers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse of all projects without the personal data of volunteers not seen for a year: its
+    classifications table, read back."""
+    inactive = PR.inactive_volunteers(TB.records(spark, tables_dir))
+    new_root = scratch_path(spark, "warehouse-forgotten")
+    J.forget_volunteers(spark, _warehouse(spark, tables_dir), new_root, inactive)
+    return A.read_warehouse(spark, new_root)[A.CLASSIFICATIONS]
+
+
 def csv_from_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse of all projects -> the busiest project's export as one CSV file, read back."""
     root = _warehouse(spark, tables_dir)
@@ -287,6 +305,17 @@ def survey_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CR.survey_consensus(N.accepted(parsed, N.QUARANTINE))
 
 
+def publish_subject_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What campaign volunteers agreed on about every subject, in words: one CSV file per workflow, all read
+    back together."""
+    contents = L.latest_contents(TB.workflow_contents(spark, tables_dir))
+    strings = L.primary_strings(TB.workflows(spark, tables_dir), contents)
+    folder = scratch_path(spark, "subject-results")
+    if not J.publish_subject_results(TB.campaign_records(spark, tables_dir), strings, folder):
+        return spark.createDataFrame([], R.RESULTS)
+    return C.read_export_csv(spark, f"{folder}/*.csv", R.RESULTS)
+
+
 def drawing_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features that at least 3 campaign volunteers marked on a subject, with their mean points."""
     parsed = N.parse_records(TB.campaign_records(spark, tables_dir))
@@ -396,13 +425,21 @@ def stream_labelled_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SJ.read_stream_export(spark, out)
 
 
+def _accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = TB.messages(spark, tables_dir).where(F.col("topic") == CLASSIFICATION_TOPIC)
+    return SP.accepted_messages(SP.parse_messages(messages), N.QUARANTINE)
+
+
+def compare_database_and_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classifications that only the database or only the message stream has, or that they hold differently."""
+    database, stream = _accepted(spark, tables_dir), _accepted_messages(spark, tables_dir)
+    return RC.differences(RC.database_side(database), RC.stream_side(stream))
+
+
 def _version_candidates(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Classifications from the database and from stream messages, as candidates for the current version."""
     db = LV.database_candidates(N.classifications_table(_accepted(spark, tables_dir)))
-    msgs = SP.accepted_messages(
-        SP.parse_messages(TB.messages(spark, tables_dir).where(F.col("topic") == CLASSIFICATION_TOPIC)),
-        N.QUARANTINE,
-    )
+    msgs = _accepted_messages(spark, tables_dir)
     position = ["msg_time", "kafka_partition", "kafka_offset"]
     return db, LV.stream_candidates(msgs.select(*SP.classification_columns(), *position))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsift.llm import encoding, mixing, near_duplicates, personal_data, quality
-from crowdsift.llm.common import stored
+from crowdsift.llm.common import small_batches, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send the ``documents`` table in ``tables_dir`` through all stages."""
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    # Python workers live on from stage to stage and keep the memory of their largest batch of texts.
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs

@@ -75,6 +75,38 @@ def test_csv_quoting_and_nulls(spark, tmp_folder):
     assert [back[i] for i in range(len(values))] == values
 
 
+def test_large_csv_files_are_written_and_read_by_many_tasks(spark, tmp_folder, monkeypatch):
+    # Made-up text values whose quotes, commas and line breaks look like ends of fields and records.
+    values = ["a,b", 'say "hi"', "two\nlines", "", None, "cr\rhere", '\n\n"\n', '"', "\\", 'é\n,"', "a\r\nb", "\n1,,2024"]
+    names = {"task": 1, "choice": 7}
+    rows = [
+        tuple({"id": i, "project_id": i % 10 // 9, **{c: values[(i * n + i // 12) % 12] for c, n in names.items()}}.get(c)
+              for c in S.EXPORT_COLUMNS)
+        for i in range(3000)
+    ]
+    df = spark.createDataFrame(rows, S.EXPORT).repartition(4)
+    monkeypatch.setattr(C.files.join_files, "__defaults__", (5_000,))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    for key in before:
+        spark.conf.set(key, "10000")
+    try:
+        single = C.write_single_csv(df, os.path.join(tmp_folder, "one file.csv"))
+        with open(single, encoding="utf-8", newline="") as fh:
+            assert fh.read().count(",".join(S.EXPORT_COLUMNS)) == 1
+        written = C.write_csv_per_project(df, os.path.join(tmp_folder, "all"))
+        assert sorted(os.path.basename(p) for p in written) == ["0.csv", "1.csv"]
+        for path in (single, os.path.join(tmp_folder, "all", "*.csv")):
+            assert _multiset(C.read_export_csv(spark, path)) == Counter(rows)
+            by_records = C.read_export_csv(spark, path, whole_file_bytes=0)
+            assert by_records.schema == S.EXPORT
+            assert _multiset(by_records) == Counter(rows)
+        scan = spark.read.text(single)
+        assert scan.rdd.getNumPartitions() > 1
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_csv_parts_refuse_or_replace(spark, small, tmp_folder):
     records, strings, project = small
     folder = os.path.join(tmp_folder, "parts")

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import model as M
+from crowdsift.functions import payloads as P
 from crowdsift.operators import encode as ENC
 from crowdsift.operators import normalize as N
 from helpers import record, records_df
@@ -256,3 +257,17 @@ def test_arbitrary_text_is_rejected_not_fatal(spark, pairs):
     assert nz.classifications.count() + nz.rejected.count() == len(pairs)
     nz.annotations.collect()
     nz.metadata.collect()
+
+
+def test_coordinates_are_finite_numbers_in_any_notation(spark):
+    good = ["-0.5", "1e3", "12", "0.1", "123456789012345678901234567890.5", "9007199254740993", "1.7e308"]
+    bad = ['"5"', "1e999", "true", "null", "[1]", '"-"']
+    marks = [f'[{{"task": "T0", "value": [{{"tool": 0, "frame": 0, "details": [], "x1": {c}, "y1": 1}}]}}]' for c in good + bad]
+    parsed = N.parse_records(records_df(spark, [record(i, m) for i, m in enumerate(marks)]))
+    rows = {r.id: r for r in parsed.select("id", "reason", "rows").collect()}
+    assert [rows[i].rows[0].points[0].x for i in range(len(good))] == [float(c) for c in good]
+    assert [rows[i].reason is None for i in range(len(marks))] == [True] * len(good) + [False] * len(bad)
+
+
+def test_coordinates_are_read_without_casting_variants(spark):
+    assert "try_variant_get" not in str(P._coordinates(F.col("mark")))

@@ -271,3 +271,16 @@ def test_coordinates_are_finite_numbers_in_any_notation(spark):
 
 def test_coordinates_are_read_without_casting_variants(spark):
     assert "try_variant_get" not in str(P._coordinates(F.col("mark")))
+
+
+def test_marks_give_the_same_rows_in_any_notation(spark):
+    # Made-up marks: each with plain numbers, and again with an exponent, which takes the general rules.
+    fields = ["", ',"x1":5,"y1":-2.5', ',"r1":3,"x1":5,"y1":6', ',"r2":3,"x1":5,"y1":6', ',"x1":5', ',"x1":5,"y2":6', ',"x1":"5","y1":6']
+    fields.append("".join(f',"x{i}":{i}.25,"y{i}":{i}' for i in range(12)))
+    marks = [f'{{"tool":{tool},"frame":0,"details":[2,-1]{f}}}' for f in fields for tool in ("1", "1e0")]
+    texts = [f'[{{"task":"T","value":[7,{m}]}}]' for m in marks]
+    rows = {r.id: r for r in N.parse_records(records_df(spark, [record(i, t) for i, t in enumerate(texts)])).collect()}
+    for i in range(0, len(marks), 2):
+        assert (rows[i].rows, rows[i].reason) == (rows[i + 1].rows, rows[i + 1].reason), marks[i]
+    assert [rows[i].reason is None for i in range(0, len(marks), 2)] == [True, True, True, False, False, False, False, True]
+    assert [p.suffix for p in rows[len(marks) - 1].rows[1].points] == [str(i) for i in range(12)]

@@ -45,9 +45,15 @@ def below(matrix: np.ndarray, shift: float) -> int:
 
 def _isolated(matrix: np.ndarray, number: int, low: float, high: float, width: float) -> tuple[float, float]:
     """Bounds around the ``number``-th smallest eigenvalue (from 0) that hold no other one, or are closer
-    than ``width`` if it has neighbours as close as that."""
+    than ``width`` if it has neighbours as close as that.
+
+    No other one lies within their distance outside them either, so their middle is clearly nearest to the
+    wanted one.
+    """
     under, upto = below(matrix, low), below(matrix, high)
-    while upto - under > 1 and high - low > width:
+    while high - low > width and (
+        upto - under > 1 or below(matrix, 2 * high - low) - below(matrix, 2 * low - high) > 1
+    ):
         middle = (low + high) / 2
         count = below(matrix, middle)
         if count > number:

@@ -70,3 +70,12 @@ def test_few_vectors_and_empty_tables(spark):
     assert whitened([[1.0, 2.0], [2.0, 2.0]]) == [(0, 1, 256**2), (1, 1, 256**2)]
     # Deviations above the range of a long are null.
     assert whitened([[0.0], [2.0**24]]) == [(0, 1, None), (1, 1, None)]
+
+
+def test_neighbour_just_outside_the_bounds_is_not_taken():
+    # Halving 0 to 8 cuts just above the smaller value, so the middle of the upper half is as near to it.
+    for seed in range(20):
+        turn, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((6, 6)))
+        for matrix in (np.diag([1.0, 2.0, 3.0, 3.9, 3.999999, 8.0]), turn @ np.diag([1.0, 2.0, 3.0, 3.9, 3.999999, 8.0]) @ turn.T):
+            values, _ = spectrum.leading((matrix + matrix.T) / 2, 3)
+            np.testing.assert_allclose(values, [8.0, 3.999999, 3.9], rtol=1e-12)

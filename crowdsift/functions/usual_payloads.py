@@ -150,13 +150,40 @@ def annotation_rows(read: Column) -> Column:
 
 
 def _annotation_rows(read: Column) -> Column:
-    rows = lambda e, ai: (
+    return F.flatten(F.transform(read, _rows))
+
+
+def _rows(e: Column, ai: Column) -> Column:
+    return (
         F.when(e["value"].isNotNull(), F.array(P.row(ai, None, P.SINGLE, e["task"], value=e["value"])))
         .when(e["value[{"].isNotNull(), F.transform(e["value[{"], lambda i, ii: _item_row(ai, ii, e["task"], i)))
         .when(e["value["].isNotNull(), F.transform(e["value["], lambda v, ii: P.row(ai, ii, P.MULTIPLE, e["task"], value=v)))
         .otherwise(F.array(_item_row(ai, F.lit(0), e["task"], e["value{"])))
     )
-    return F.flatten(F.transform(read, rows))
+
+
+def other_annotation_rows(text: Column, items: Column) -> Column:
+    """Rows of a payload that :func:`annotations` left, also given as ``array<variant>``: those of its annotations that
+    have the usual form by themselves are read by the schema, only the others by the general rules."""
+    return P.built_once("other_annotation_rows", (text, items), lambda: _other_annotation_rows(text, items))
+
+
+def _other_annotation_rows(text: Column, items: Column) -> Column:
+    # Without a backslash no text value holds a quote, so none looks like an annotation.
+    texts = F.from_json(F.when(items.isNotNull() & ~text.contains("\\"), text), "array<string>")
+    parts = F.zip_with(
+        items,
+        F.coalesce(texts, F.array().cast("array<string>")),
+        lambda e, t: F.struct(
+            e.alias("e"), F.get(_annotations(F.concat(F.lit("["), t, F.lit("]"))), 0).alias("usual")
+        ),
+    )
+    return F.flatten(
+        F.transform(
+            parts,
+            lambda p, ai: F.when(p["usual"].isNotNull(), _rows(p["usual"], ai)).otherwise(P.item_rows(p["e"], ai)),
+        )
+    )
 
 
 def metadata(text: Column) -> Column:

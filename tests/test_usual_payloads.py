@@ -51,6 +51,8 @@ OTHER = [
     '[{"task": "T0", "value": [{"tool": 1, "frame": 0, "details": [], }]}]',
     '[{"task": "T0", "value": [%s]}]' % _survey('{"a": "Y", "a": "N"}'),
     '[{"task": "T0", "value": [%s]}]' % _survey('{"value": ["Y"], "b": "[1]"}'),
+    '[{"task": "T0", "value": "n/a"}, {"task": "T1", "value": [3]}, %s' % _marks('"x1": 5, "y1": 6')[1:],
+    r'["{\"task\": \"T0\", \"value\": 1}", {"task": "T1", "value": 2}]',
     '[{"task": "T0", "value": [%s, 1]}]' % _survey('{"a": "\\u0041"}'),
 ]
 USUAL_METADATA = [
